@@ -144,32 +144,41 @@ class Marketplace:
     deduplication; Spark's exchange reuse then shares its shuffle across the branches.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    def __init__(self, tables: Mapping[str, DataFrame], *, spark: SparkSession | None = None, path: str | None = None):
         self._raw = dict(tables)
         self._distinct: dict[str, DataFrame] = {}
+        self._spark = spark
+        self._path = path
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str, names: tuple[str, ...] = ALL_TABLES) -> Marketplace:
-        return cls({name: read_table(spark, path, name) for name in names})
+    def read(cls, spark: SparkSession, path: str) -> Marketplace:
+        """A bundle over ``{path}/{name}.parquet``; each table is read, and its schema checked, on first use."""
+        return cls({}, spark=spark, path=path)
 
     @property
     def spark(self) -> SparkSession:
+        if self._spark is not None:
+            return self._spark
         return next(iter(self._raw.values())).sparkSession
 
     def names(self) -> list[str]:
-        return list(self._raw)
+        return list(self._raw) if self._path is None else list(ALL_TABLES)
 
     def raw(self, name: str) -> DataFrame:
+        if name not in self._raw:
+            if self._path is None:
+                raise KeyError(name)
+            self._raw[name] = read_table(self._spark, self._path, name)
         return self._raw[name]
 
     def distinct(self, name: str) -> DataFrame:
         if name not in self._distinct:
-            self._distinct[name] = self._raw[name].distinct()
+            self._distinct[name] = self.raw(name).distinct()
         return self._distinct[name]
 
     def with_table(self, name: str, df: DataFrame) -> Marketplace:
         """A new bundle with one table replaced."""
-        tables = dict(self._raw)
+        tables = {n: self.raw(n) for n in self.names()}
         tables[name] = df
         return Marketplace(tables)
 
