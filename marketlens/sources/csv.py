@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.model import ALL_TABLES, SCHEMAS
 
@@ -36,17 +37,31 @@ def export_csv_table(df: DataFrame, path: str) -> str:
     return path
 
 
+# Spark's reader turns a field equal to the NULL marker into NULL even when it was quoted, so a quoted empty
+# field is read as this private-use character first and turned back into the empty string afterwards.
+_EMPTY_MARK = "\ue000"
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the headed CSV files of table ``name`` with its declared schema; a malformed line fails the read."""
-    return (
+    schema = SCHEMAS[name]
+    raw = (
         spark.read.options(**_CSV_OPTIONS)
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .option("multiLine", "true")
-        .schema(SCHEMAS[name])
+        .schema(schema)
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def export_csv_tables(spark: SparkSession, source: str, target: str) -> dict[str, str]:
