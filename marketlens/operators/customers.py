@@ -114,10 +114,12 @@ SELECT *, CAST(dense_rank() OVER (ORDER BY cltv DESC NULLS FIRST) AS BIGINT) AS
 
 
 @marketplace_job
-def customer_return_segments(m: Marketplace, threshold: int = 10) -> DataFrame:
+def customer_return_segments(m: Marketplace, threshold: int = 10, as_written: bool = False) -> DataFrame:
     """Customers grouped by full name: ``Returning_customers`` above ``threshold`` returned lines, else ``New``.
 
     Namesakes with different ids merge, and all customers with an incomplete name form one NULL group.
+    ``as_written`` gives the original report's three columns, where a missing comma made ``total_return`` name
+    the line count: customers, total_return (all lines), customer_category.
     """
     grouped = (
         _per_customer(m, returned=True)
@@ -125,10 +127,13 @@ def customer_return_segments(m: Marketplace, threshold: int = 10) -> DataFrame:
         .groupBy(full_name().alias("customers"))
         .agg(F.sum("_lines").cast("bigint").alias("total_orders"), F.sum("_returned").cast("bigint").alias("total_return"))
     )
-    return grouped.withColumn(
+    segmented = grouped.withColumn(
         "customer_category",
         F.when(F.col("total_return") > threshold, F.lit("Returning_customers")).otherwise(F.lit("New")),
     )
+    if as_written:
+        return segmented.select("customers", F.col("total_orders").alias("total_return"), "customer_category")
+    return segmented
 
 
 CUSTOMER_RETURN_SEGMENTS_SQL = """

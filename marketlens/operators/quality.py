@@ -150,6 +150,15 @@ def null_required_fields(m: Marketplace) -> DataFrame:
     return _union(frames).distinct()
 
 
+@marketplace_job
+def rows_missing_required(m: Marketplace, table: str = "shop_orders") -> DataFrame:
+    """Whole distinct rows of ``table`` in which any required column is NULL."""
+    columns = [c for t, c in REQUIRED_FIELDS if t == table]
+    if not columns:
+        return m.distinct(table).where(F.lit(False))
+    return m.distinct(table).where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns]))
+
+
 NULL_REQUIRED_FIELDS_SQL = "\nUNION\n".join(
     f"SELECT '{t}' AS table_name, CAST({PRIMARY_KEYS[t]} AS BIGINT) AS key, '{c}' AS column_name FROM {t} "
     f"WHERE {c} IS NULL"
