@@ -118,8 +118,8 @@ def customer_return_segments(m: Marketplace, threshold: int = 10, as_written: bo
     """Customers grouped by full name: ``Returning_customers`` above ``threshold`` returned lines, else ``New``.
 
     Namesakes with different ids merge, and all customers with an incomplete name form one NULL group.
-    ``as_written`` gives the original report's three columns, where a missing comma made ``total_return`` name
-    the line count: customers, total_return (all lines), customer_category.
+    ``as_written`` gives the report's legacy three-column layout, in which ``total_return`` holds the number of
+    all lines (not returned ones): customers, total_return, customer_category.
     """
     grouped = (
         _per_customer(m, returned=True)
