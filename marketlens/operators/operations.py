@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import MONEY_SUM, days_between, money_sum, percent_rounded
-from marketlens.model import PAYMENT_FAILED, RETURNED, Marketplace, marketplace_job
+from marketlens.model import PAYMENT_FAILED, PAYMENT_SUCCESSED, RETURNED, Marketplace, marketplace_job
 from marketlens.operators.facts import order_line_totals, order_versions
 
 
@@ -248,3 +248,49 @@ SELECT o.order_id, o.order_date, coalesce(p.payment_count, 0) AS payment_count,
        CAST(s.first_shipping_date - o.order_date AS INTEGER) AS days_to_ship
 FROM o LEFT JOIN p ON p.order_id = o.order_id LEFT JOIN s ON s.order_id = o.order_id
 """
+
+
+@marketplace_job
+def payment_collection_days(m: Marketplace) -> DataFrame:
+    """Per calendar month of the order: orders paid, and days from order to first successful payment.
+
+    An order id is paid when one of its payments is exactly ``Payment Successed``; its collection time runs from
+    its earliest order date to its earliest successful payment date (negative when the payment is dated first).
+    ``avg_days`` is rounded to two places, halves away from zero; ``max_days`` is the slowest collection.
+    """
+    placed = m.raw("shop_orders").groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+    paid = (
+        m.raw("payments")
+        .where((F.col("payment_status") == PAYMENT_SUCCESSED) & F.col("payment_date").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min("payment_date").alias("_paid"))
+    )
+    days = days_between("_paid", "order_date")
+    return (
+        placed.where(F.col("order_date").isNotNull())
+        .join(paid, "order_id")
+        .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("paid_orders"),
+            F.round(F.sum(days).cast("decimal(20,0)") / F.count(F.lit(1)).cast("decimal(20,0)"), 2)
+            .cast(MONEY_SUM)
+            .alias("avg_days"),
+            F.max(days).alias("max_days"),
+        )
+    )
+
+
+PAYMENT_COLLECTION_DAYS_SQL = """
+WITH o AS (SELECT order_id, min(order_date) AS order_date FROM shop_orders GROUP BY order_id),
+p AS (SELECT order_id, min(payment_date) AS paid FROM payments
+      WHERE payment_status = 'Payment Successed' AND payment_date IS NOT NULL GROUP BY order_id),
+d AS (SELECT o.order_date, CAST(p.paid - o.order_date AS BIGINT) AS days
+      FROM o JOIN p ON p.order_id = o.order_id WHERE o.order_date IS NOT NULL),
+g AS (SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+             count(*) AS paid_orders, CAST(sum(days) AS HUGEINT) AS s, max(days) AS max_days FROM d GROUP BY 1, 2)
+SELECT year, month, paid_orders,
+       CAST(CAST(sign(s) * ((200 * abs(s) + paid_orders) // (2 * paid_orders)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2))
+         AS avg_days,
+       CAST(max_days AS INTEGER) AS max_days
+FROM g
+"""

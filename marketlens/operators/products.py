@@ -228,3 +228,35 @@ SELECT p.product_id, k.stock, s.units_sold,
 FROM (SELECT DISTINCT product_id FROM products) p LEFT JOIN k ON k.product_id = p.product_id
 LEFT JOIN s ON s.product_id = p.product_id
 """
+
+
+@marketplace_job
+def category_return_rates(m: Marketplace) -> DataFrame:
+    """Per product category: order lines sold, lines on Returned orders and the returned share of lines.
+
+    The category view of product return rates: lines join their product and every distinct row of their order;
+    lines of unknown orders or products drop out; NULL and unknown category ids are kept as stored.
+    """
+    per_product = (
+        lines(m)
+        .join(order_versions(m, returned=True), "order_id")
+        .groupBy("product_id")
+        .agg(F.sum("_versions").alias("_lines"), F.sum("_returned_versions").alias("_returned"))
+    )
+    return (
+        per_product.join(m.products.select("product_id", "category_id"), "product_id")
+        .groupBy("category_id")
+        .agg(F.sum("_lines").cast("bigint").alias("line_count"), F.sum("_returned").cast("bigint").alias("returned_lines"))
+        .withColumn("return_share", F.col("returned_lines").cast("double") / F.col("line_count").cast("double"))
+    )
+
+
+CATEGORY_RETURN_RATES_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders), i AS (SELECT DISTINCT * FROM order_items),
+p AS (SELECT DISTINCT * FROM products),
+g AS (SELECT p.category_id, count(*) AS line_count,
+             CAST(sum(CASE WHEN o.order_status = 'Returned' THEN 1 ELSE 0 END) AS BIGINT) AS returned_lines
+      FROM i JOIN p ON p.product_id = i.product_id JOIN o ON o.order_id = i.order_id GROUP BY p.category_id)
+SELECT category_id, line_count, returned_lines, CAST(returned_lines AS DOUBLE) / CAST(line_count AS DOUBLE) AS return_share
+FROM g
+"""

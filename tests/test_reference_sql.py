@@ -59,6 +59,7 @@ CASES = [
     (products.product_revenue_decline, products.PRODUCT_REVENUE_DECLINE_SQL),
     (products.unit_price_deviation, products.UNIT_PRICE_DEVIATION_SQL),
     (products.inventory_cover, products.INVENTORY_COVER_SQL),
+    (products.category_return_rates, products.CATEGORY_RETURN_RATES_SQL),
     (operations.low_stock_alerts, operations.LOW_STOCK_ALERTS_SQL),
     (operations.shipping_delays, operations.SHIPPING_DELAYS_SQL),
     (operations.payment_status_share, operations.PAYMENT_STATUS_SHARE_SQL),
@@ -67,6 +68,7 @@ CASES = [
     (operations.return_rate_by_provider, operations.RETURN_RATE_BY_PROVIDER_SQL),
     (operations.payment_retries, operations.PAYMENT_RETRIES_SQL),
     (operations.order_fulfilment_timeline, operations.ORDER_FULFILMENT_TIMELINE_SQL),
+    (operations.payment_collection_days, operations.PAYMENT_COLLECTION_DAYS_SQL),
     (posting.price_sale_requests, posting.PRICE_SALE_REQUESTS_SQL),
     (posting.check_availability, posting.CHECK_AVAILABILITY_SQL),
     (posting.post_sales, posting.POST_SALES_SQL),
