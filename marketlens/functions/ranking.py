@@ -10,10 +10,30 @@ value is shared by a large share of the rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _count_below(bounds: F.Column, v: F.Column, n: int) -> F.Column:
+    """How many of the ``n`` sorted ``bounds`` are below ``v``: a binary search of fixed depth, log2(n) steps."""
+    steps = max(1, math.ceil(math.log2(n + 1)))
+
+    def step(acc: F.Column, _: F.Column) -> F.Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.shiftright(lo + hi, 1)
+        below = F.try_element_at(bounds, mid + 1) < v
+        open_range = lo < hi
+        return F.struct(
+            F.when(open_range & below, mid + 1).otherwise(lo).alias("lo"),
+            F.when(open_range & ~below, mid).otherwise(hi).alias("hi"),
+        )
+
+    start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
+
+
 def global_dense_rank(
     df: DataFrame,
     value: str,
@@ -21,18 +41,23 @@ def global_dense_rank(
     *,
     descending: bool = True,
     nulls_first: bool = True,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: the dense rank of ``value`` over all rows of ``df``, as a bigint.
 
     ``descending`` ranks the highest value 1; NULL values share one rank, first or last as ``nulls_first`` says.
+    ``buckets`` defaults to the session's shuffle partition count (at least 8, at most 10000), so each value
+    range holds a share of the values that stays constant as the cluster and the data grow together.
     """
+    if buckets is None:
+        configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = min(max(configured, 8), 10000)
     v = F.col(value)
     vals = df.select(value).distinct()
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = vals.where(v.isNotNull()).agg(F.percentile_approx(v, fractions, 10000)).scalar()
     # Bucket index in ascending value order, 0..buckets-1; the scalar is projected before the lambda uses it.
-    asc_bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
+    asc_bucket = _count_below(F.col("_bounds"), v, buckets - 1)
     in_rank_order = (F.lit(buckets - 1) - asc_bucket) if descending else asc_bucket
     null_bucket = F.lit(-1) if nulls_first else F.lit(buckets)
     tagged = (

@@ -92,7 +92,7 @@ WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = c.customer_i
 
 
 @marketplace_job
-def customer_lifetime_value(m: Marketplace, buckets: int = 64) -> DataFrame:
+def customer_lifetime_value(m: Marketplace, buckets: int | None = None) -> DataFrame:
     """Revenue per known customer with lines, densely ranked over all customers, highest (NULL) first."""
     per_customer = _per_customer(m).join(m.customers, "customer_id").select(
         "customer_id", full_name().alias("customer_name"), F.col("_amount").cast("decimal(38,2)").alias("cltv")

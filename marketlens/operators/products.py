@@ -14,7 +14,7 @@ from marketlens.operators.facts import REPORT_DATE, lines, order_versions
 
 
 @marketplace_job
-def product_profit_margin(m: Marketplace, buckets: int = 64) -> DataFrame:
+def product_profit_margin(m: Marketplace, buckets: int | None = None) -> DataFrame:
     """Realised margin per product as a percentage of its revenue, densely ranked highest first, NULLs last.
 
     sum(amount - cogs x quantity) over a product's lines equals sum(amount) - cogs x sum(quantity) over the lines

@@ -33,3 +33,13 @@ def test_more_buckets_than_values(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "id long, v double")
     assert global_dense_rank(df, "v", "r").count() == 0
+
+
+@pytest.mark.parametrize("buckets", [2, 3, 5, 64, 1000])
+def test_bucket_counts_do_not_change_ranks(spark, buckets):
+    rng = random.Random(buckets)
+    rows = [(i, rng.choice([None, round(rng.uniform(-100, 100), 2), 1.5])) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, v double")
+    got = global_dense_rank(df, "v", "r", buckets=buckets)
+    want = df.withColumn("r", F.dense_rank().over(Window.orderBy(F.col("v").desc_nulls_first())).cast("bigint"))
+    assert sorted(got.select("id", "r").collect()) == sorted(want.select("id", "r").collect())
