@@ -260,3 +260,30 @@ g AS (SELECT p.category_id, count(*) AS line_count,
 SELECT category_id, line_count, returned_lines, CAST(returned_lines AS DOUBLE) / CAST(line_count AS DOUBLE) AS return_share
 FROM g
 """
+
+
+@marketplace_job
+def stock_valuation(m: Marketplace) -> DataFrame:
+    """Per warehouse and product category: units in stock and their value at unit cost and at list price.
+
+    Distinct inventory rows of known products with non-NULL stock; negative stock counts as negative value.
+    Values are exact decimals; a NULL cost or price leaves that row out of the corresponding value.
+    """
+    valued = m.inventory.where(F.col("stock").isNotNull()).join(
+        m.products.select("product_id", "category_id", "cogs", "price"), "product_id"
+    )
+    return valued.groupBy("warehouse_id", "category_id").agg(
+        F.sum("stock").cast("bigint").alias("units"),
+        money_sum(F.col("stock") * F.col("cogs")).alias("cost_value"),
+        money_sum(F.col("stock") * F.col("price")).alias("list_value"),
+    )
+
+
+STOCK_VALUATION_SQL = """
+SELECT v.warehouse_id, p.category_id, CAST(sum(v.stock) AS BIGINT) AS units,
+       CAST(sum(v.stock * p.cogs) AS DECIMAL(38,2)) AS cost_value,
+       CAST(sum(v.stock * p.price) AS DECIMAL(38,2)) AS list_value
+FROM (SELECT DISTINCT * FROM inventory) v JOIN (SELECT DISTINCT * FROM products) p ON p.product_id = v.product_id
+WHERE v.stock IS NOT NULL
+GROUP BY 1, 2
+"""

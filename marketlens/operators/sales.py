@@ -209,3 +209,53 @@ FROM o JOIN i ON i.order_id = o.order_id
 WHERE o.order_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+@marketplace_job
+def basket_metrics(m: Marketplace) -> DataFrame:
+    """Per calendar month of the order: order ids with lines, and lines, units and revenue per order.
+
+    Distinct dated order rows join their distinct lines; an order id counts once per month however many
+    versions it has, while its lines count once per version, as in every joined-row report. Per-order
+    figures are exact ratios rounded to two places, halves away from zero.
+    """
+    dated = m.orders.where(F.col("order_date").isNotNull()).select(
+        "order_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
+    )
+    joined = dated.join(order_line_totals(m), "order_id")
+    grouped = joined.groupBy("year", "month").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("_lines").alias("_lines"),
+        F.sum("_units").alias("_units"),
+        F.sum("_amount").alias("_amount"),
+    )
+
+    def per_order(c: str, scale_type: str) -> F.Column:
+        return F.round(F.try_divide(F.col(c).cast(scale_type), F.col("orders").cast("decimal(20,0)")), 2).cast(
+            MONEY_SUM
+        )
+
+    return grouped.select(
+        "year",
+        "month",
+        "orders",
+        per_order("_lines", "decimal(20,0)").alias("lines_per_order"),
+        per_order("_units", "decimal(20,0)").alias("units_per_order"),
+        per_order("_amount", "decimal(20,2)").alias("revenue_per_order"),
+    )
+
+
+BASKET_METRICS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders WHERE order_date IS NOT NULL), i AS (SELECT DISTINCT * FROM order_items),
+g AS (SELECT CAST(year(o.order_date) AS INTEGER) AS year, CAST(month(o.order_date) AS INTEGER) AS month,
+             count(DISTINCT o.order_id) AS orders, count(*) AS n_lines, CAST(sum(i.quantity) AS HUGEINT) AS n_units,
+             CAST(round(sum(i.quantity * i.price_per_unit) * 100) AS HUGEINT) AS cents
+      FROM o JOIN i ON i.order_id = o.order_id GROUP BY 1, 2)
+SELECT year, month, orders,
+       CAST(CAST((200 * n_lines + orders) // (2 * orders) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) AS lines_per_order,
+       CAST(CAST(sign(n_units) * ((200 * abs(n_units) + orders) // (2 * orders)) AS DECIMAL(38,0)) * 0.01
+            AS DECIMAL(38,2)) AS units_per_order,
+       CAST(CAST(sign(cents) * ((2 * abs(cents) + orders) // (2 * orders)) AS DECIMAL(38,0)) * 0.01
+            AS DECIMAL(38,2)) AS revenue_per_order
+FROM g
+"""

@@ -40,6 +40,7 @@ CASES = [
     (sales.best_category_by_state, sales.BEST_CATEGORY_BY_STATE_SQL),
     (sales.category_monthly_revenue, sales.CATEGORY_MONTHLY_REVENUE_SQL),
     (sales.product_revenue_by_year, sales.PRODUCT_REVENUE_BY_YEAR_SQL),
+    (sales.basket_metrics, sales.BASKET_METRICS_SQL),
     (customers.customer_order_value, customers.CUSTOMER_ORDER_VALUE_SQL),
     (customers.customers_without_orders, customers.CUSTOMERS_WITHOUT_ORDERS_SQL),
     (customers.customers_without_orders_anti, customers.CUSTOMERS_WITHOUT_ORDERS_ANTI_SQL),
@@ -60,6 +61,7 @@ CASES = [
     (products.unit_price_deviation, products.UNIT_PRICE_DEVIATION_SQL),
     (products.inventory_cover, products.INVENTORY_COVER_SQL),
     (products.category_return_rates, products.CATEGORY_RETURN_RATES_SQL),
+    (products.stock_valuation, products.STOCK_VALUATION_SQL),
     (operations.low_stock_alerts, operations.LOW_STOCK_ALERTS_SQL),
     (operations.shipping_delays, operations.SHIPPING_DELAYS_SQL),
     (operations.payment_status_share, operations.PAYMENT_STATUS_SHARE_SQL),
