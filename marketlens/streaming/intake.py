@@ -22,7 +22,7 @@ SEQ_BUCKET = 1 << 16
 
 def late_flags(requests: DataFrame, carried: Column | None = None, bucket: int = SEQ_BUCKET) -> DataFrame:
     """Add ``is_late``: requested_at is earlier than the largest requested_at of any lower seq (or ``carried``)."""
-    b = F.floor(F.col("seq") / bucket)
+    b = F.expr(f"seq div {int(bucket)}")
     tagged = requests.withColumn("_bucket", b)
     prefix = (
         tagged.groupBy("_bucket")
