@@ -110,3 +110,62 @@ def delivery_status_values(m: Marketplace) -> DataFrame:
 
 
 DELIVERY_STATUS_VALUES_SQL = "SELECT DISTINCT delivery_status FROM shipping"
+
+
+@marketplace_job
+def total_customers(m: Marketplace) -> DataFrame:
+    """Distinct customer ids, as one row."""
+    return m.raw("customers").agg(F.count_distinct("customer_id").alias("total_customers"))
+
+
+@marketplace_job
+def total_sellers(m: Marketplace) -> DataFrame:
+    """Distinct seller ids, as one row."""
+    return m.raw("sellers").agg(F.count_distinct("seller_id").alias("total_sellers"))
+
+
+@marketplace_job
+def total_products(m: Marketplace) -> DataFrame:
+    """Distinct product ids, as one row."""
+    return m.raw("products").agg(F.count_distinct("product_id").alias("total_products"))
+
+
+@marketplace_job
+def total_orders(m: Marketplace) -> DataFrame:
+    """Distinct order ids, as one row."""
+    return m.raw("shop_orders").agg(F.count_distinct("order_id").alias("total_orders"))
+
+
+@marketplace_job
+def total_revenue(m: Marketplace) -> DataFrame:
+    """Exact sum of quantity x unit price over distinct order lines, no status filtered, as one row."""
+    return m.items.agg(F.sum(line_amount()).cast("decimal(38,2)").alias("total_revenue"))
+
+
+@marketplace_job
+def average_line_value(m: Marketplace) -> DataFrame:
+    """Revenue divided by the distinct lines that have an amount, rounded half away from zero, named ``aov``."""
+    amount = line_amount()
+    revenue = F.sum(amount).cast("decimal(20,2)")
+    return m.items.agg(
+        F.round(F.try_divide(revenue, F.count(amount).cast("decimal(20,0)")), 2).cast("decimal(38,2)").alias("aov")
+    )
+
+
+@marketplace_job
+def total_quantity(m: Marketplace) -> DataFrame:
+    """Units over distinct order lines, as one row."""
+    return m.items.agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
+
+
+def _figure_sql(column: str) -> str:
+    return f"SELECT {column} FROM ({HEADLINE_FIGURES_SQL})"
+
+
+TOTAL_CUSTOMERS_SQL = _figure_sql("total_customers")
+TOTAL_SELLERS_SQL = _figure_sql("total_sellers")
+TOTAL_PRODUCTS_SQL = _figure_sql("total_products")
+TOTAL_ORDERS_SQL = _figure_sql("total_orders")
+TOTAL_REVENUE_SQL = _figure_sql("total_revenue")
+AVERAGE_LINE_VALUE_SQL = _figure_sql("aov")
+TOTAL_QUANTITY_SQL = _figure_sql("total_quantity")

@@ -31,6 +31,13 @@ CASES = [
     (facts.add_line_total, facts.ADD_LINE_TOTAL_SQL),
     (summary.headline_figures, summary.HEADLINE_FIGURES_SQL),
     (summary.row_counts, summary.ROW_COUNTS_SQL),
+    (summary.total_customers, summary.TOTAL_CUSTOMERS_SQL),
+    (summary.total_sellers, summary.TOTAL_SELLERS_SQL),
+    (summary.total_products, summary.TOTAL_PRODUCTS_SQL),
+    (summary.total_orders, summary.TOTAL_ORDERS_SQL),
+    (summary.total_revenue, summary.TOTAL_REVENUE_SQL),
+    (summary.average_line_value, summary.AVERAGE_LINE_VALUE_SQL),
+    (summary.total_quantity, summary.TOTAL_QUANTITY_SQL),
     (summary.order_status_values, summary.ORDER_STATUS_VALUES_SQL),
     (summary.payment_status_values, summary.PAYMENT_STATUS_VALUES_SQL),
     (summary.delivery_status_values, summary.DELIVERY_STATUS_VALUES_SQL),
