@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,22 +32,25 @@ CHECKS = {
 }
 
 
-def validate_marketplace(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def validate_marketplace(
+    spark: SparkSession, source: str, target: str | None = None, concurrent_jobs: int = 4
+) -> DataFrame:
     """Store the offending rows of each check as table ``{target}/{check}`` and return ``check_name, violations``.
 
-    Counts come from the stored rows, so the report and the stored evidence cannot disagree. A check that finds
-    nothing still has a row, with 0.
+    The checks are independent Spark jobs; up to ``concurrent_jobs`` of them are submitted at once, so small
+    checks share the cluster with large ones instead of waiting. Counts come from the stored rows, so the report
+    and the stored evidence cannot disagree. A check that finds nothing still has a row, with 0.
     """
     target = target or fresh_dir(spark, "validation")
     m = Marketplace.read(spark, source)
-    counts = []
-    for name, check in CHECKS.items():
-        path = store_table(check(m), target, name)
-        counts.append(
-            spark.read.parquet(path)
-            .agg(F.count(F.lit(1)).alias("violations"))
-            .select(F.lit(name).alias("check_name"), "violations")
-        )
+    with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
+        paths = dict(zip(CHECKS, pool.map(lambda item: store_table(item[1](m), target, item[0]), CHECKS.items())))
+    counts = [
+        spark.read.parquet(paths[name])
+        .agg(F.count(F.lit(1)).alias("violations"))
+        .select(F.lit(name).alias("check_name"), "violations")
+        for name in CHECKS
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,9 @@ def store_table(df: DataFrame, target: str, name: str, partition_by: list[str] |
     return path
 
 
-def load_marketplace(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_marketplace(
+    spark: SparkSession, source: str, target: str | None = None, concurrent_jobs: int = 4
+) -> DataFrame:
     """Read the ten tables with their declared schemas and store each under its own name in ``target``.
 
     A table whose columns or types differ from the declared schema fails the job (see ``read_table``). Rows are
@@ -33,7 +36,9 @@ def load_marketplace(spark: SparkSession, source: str, target: str | None = None
     target = target or fresh_dir(spark, "marketplace")
     tables = {name: read_table(spark, source, name) for name in ALL_TABLES}
     tables["order_items"] = with_line_total(tables["order_items"])
-    stored = {name: store_table(df, target, name) for name, df in tables.items()}
+    # The ten writes are independent jobs; a few run at once so small tables do not wait for the largest.
+    with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
+        stored = dict(zip(tables, pool.map(lambda item: store_table(item[1], target, item[0]), tables.items())))
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
