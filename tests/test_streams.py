@@ -86,3 +86,32 @@ def test_daily_revenue_stream_across_batches(spark, tables, tmp_path):
     revenue.start_daily_revenue_stream(spark, tables, landing, root).awaitTermination()
     got = spark.read.parquet(f"{root}/daily")
     assert_same_rows(got, duck(tables), revenue.DAILY_REVENUE_STREAM_SQL)
+
+
+def _stage(paths, landing):
+    for path in paths:
+        os.link(path, os.path.join(landing, os.path.basename(path)))
+
+
+def test_intake_stream_survives_restart(spark, tables, tmp_path):
+    staged = split_feed(f"{tables}/sale_requests.parquet", str(tmp_path / "all"), 4)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    root = str(tmp_path / "intake")
+    _stage(staged[:2], landing)
+    intake.start_intake_stream(spark, str(landing), root).awaitTermination()
+    _stage(staged[2:], landing)
+    intake.start_intake_stream(spark, str(landing), root).awaitTermination()
+    assert_same_rows(intake.read_intake(spark, root), duck(tables), intake.SALE_REQUEST_INTAKE_STREAM_SQL)
+
+
+def test_daily_revenue_stream_survives_restart(spark, tables, tmp_path):
+    staged = split_feed(f"{tables}/order_items.parquet", str(tmp_path / "all"), 4)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    root = str(tmp_path / "daily")
+    _stage(staged[:1], landing)
+    revenue.start_daily_revenue_stream(spark, tables, str(landing), root).awaitTermination()
+    _stage(staged[1:], landing)
+    revenue.start_daily_revenue_stream(spark, tables, str(landing), root).awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{root}/daily"), duck(tables), revenue.DAILY_REVENUE_STREAM_SQL)
