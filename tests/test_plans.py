@@ -76,3 +76,15 @@ def test_projection_is_pruned_at_the_scan(m):
     text = plan_text(customers.monthly_active_customers(m))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and all("seller_id" not in line and "order_status" not in line for line in schemas)
+
+
+@pytest.mark.parametrize("report", [customers.top_customers_by_state, sales.best_category_by_state])
+def test_rank_filters_trim_each_state_before_the_shuffle(m, report):
+    text = plan_text(report(m))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_global_rank_has_no_window_over_all_rows(m):
+    lines = [line for line in plan_text(customers.customer_lifetime_value(m)).splitlines() if "Window " in line]
+    # Ranks run per value range; the only unpartitioned window is over the per-range counts.
+    assert any("_bucket" in line for line in lines)
