@@ -84,7 +84,13 @@ def test_rank_filters_trim_each_state_before_the_shuffle(m, report):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_global_rank_has_no_window_over_all_rows(m):
-    lines = [line for line in plan_text(customers.customer_lifetime_value(m)).splitlines() if "Window " in line]
-    # Ranks run per value range; the only unpartitioned window is over the per-range counts.
-    assert any("_bucket" in line for line in lines)
+def test_global_rank_windows_are_partitioned(m):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        customers.customer_lifetime_value(m).explain()
+    windows = [line for line in out.getvalue().splitlines() if "+- Window [" in line or line.startswith("Window [")]
+    # Ranks run per value range; the only unpartitioned window runs over one count per range.
+    assert any("row_number()" in line and "_bucket" in line for line in windows), windows
+    # A partitioned window prints three lists (expressions, partition keys, order); an unpartitioned one two.
+    unpartitioned = [line for line in windows if line.count("], [") < 2]
+    assert unpartitioned and all("sum(_n" in line for line in unpartitioned), unpartitioned
