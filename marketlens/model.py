@@ -224,11 +224,15 @@ class Marketplace:
         return self.distinct("sale_requests")
 
 
+# Every report and check, by function name, for the command line (``python -m marketlens``).
+JOBS: dict = {}
+
+
 def marketplace_job(func):
     """Let a job take either a :class:`Marketplace` or ``(spark, path)`` as its first arguments.
 
     ``top_products(m)`` and ``top_products(spark, "/data/market")`` are then the same call; keyword
-    parameters pass through unchanged.
+    parameters pass through unchanged. The job is also listed in ``JOBS`` under its name.
     """
 
     @wraps(func)
@@ -238,4 +242,5 @@ def marketplace_job(func):
             return func(Marketplace.read(source, path), *rest, **kwargs)
         return func(source, *args, **kwargs)
 
+    JOBS[func.__name__] = wrapper
     return wrapper
