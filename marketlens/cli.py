@@ -1,6 +1,6 @@
 """Run one report or check over a folder of marketplace tables and store its result.
 
-    spark-submit --py-files marketlens.zip -m marketlens top_products /data/market /reports/top_products
+    spark-submit --py-files marketlens.zip marketlens/__main__.py top_products /data/market /reports/top_products
     python -m marketlens --list
 
 The result is written as Parquet (or headed CSV with ``--format csv``) to a new output folder; an existing folder
