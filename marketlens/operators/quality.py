@@ -38,19 +38,29 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _key_counts(m: Marketplace) -> DataFrame:
+    """(table_name, column_name, key, n): rows per key value of every model table, NULL keys included.
+
+    The nine key columns are tagged with their table and aggregated together, so one shuffle (with a map-side
+    partial count) serves all tables instead of one shuffle per table.
+    """
+    keys = _union(
+        [
+            m.raw(t).select(
+                F.lit(t).alias("table_name"),
+                F.lit(PRIMARY_KEYS[t]).alias("column_name"),
+                F.col(PRIMARY_KEYS[t]).cast("bigint").alias("key"),
+            )
+            for t in MODEL_TABLES
+        ]
+    )
+    return keys.groupBy("table_name", "column_name", "key").agg(F.count(F.lit(1)).alias("n"))
+
+
 @marketplace_job
 def enforce_primary_keys(m: Marketplace) -> DataFrame:
     """Key values that are NULL or held by two or more stored rows, in each of the nine model tables."""
-    frames = []
-    for table in MODEL_TABLES:
-        key = PRIMARY_KEYS[table]
-        counted = m.raw(table).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        frames.append(
-            counted.where((F.col("n") > 1) | F.col(key).isNull()).select(
-                F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.col(key).cast("bigint").alias("key")
-            )
-        )
-    return _union(frames)
+    return _key_counts(m).where((F.col("n") > 1) | F.col("key").isNull()).select("table_name", "column_name", "key")
 
 
 ENFORCE_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
@@ -62,23 +72,29 @@ ENFORCE_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
 
 @marketplace_job
 def enforce_foreign_keys(m: Marketplace) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent key, for the eight declared references."""
+    """Child rows whose non-NULL reference matches no parent key, for the eight declared references.
+
+    References to the same parent are tagged and checked together, so each parent's keys are shuffled for one
+    anti join rather than one per referencing table.
+    """
     frames = []
-    for child, column, parent, parent_key in FOREIGN_KEYS:
-        child_key = PRIMARY_KEYS[child]
-        parents = m.raw(parent).select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-        orphans = (
-            m.raw(child)
-            .select(child_key, column)
-            .where(F.col(column).isNotNull())
-            .join(parents, column, "left_anti")
-            .select(
-                F.lit(child).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.col(child_key).cast("bigint").alias("key"),
-            )
+    for parent, parent_key in dict.fromkeys((p, k) for _, _, p, k in FOREIGN_KEYS):
+        refs = _union(
+            [
+                m.raw(child)
+                .where(F.col(column).isNotNull())
+                .select(
+                    F.lit(child).alias("table_name"),
+                    F.lit(column).alias("column_name"),
+                    F.col(PRIMARY_KEYS[child]).cast("bigint").alias("key"),
+                    F.col(column).alias("_ref"),
+                )
+                for child, column, p, _ in FOREIGN_KEYS
+                if p == parent
+            ]
         )
-        frames.append(orphans)
+        keys = m.raw(parent).select(F.col(parent_key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+        frames.append(refs.join(keys, "_ref", "left_anti").drop("_ref"))
     return _union(frames).distinct()
 
 
@@ -115,18 +131,11 @@ ENFORCE_COLUMN_LIMITS_SQL = "\nUNION\n".join(
 @marketplace_job
 def duplicate_keys(m: Marketplace) -> DataFrame:
     """Non-NULL key values held by two or more stored rows, with how many, for each of the nine tables."""
-    frames = []
-    for table in MODEL_TABLES:
-        key = PRIMARY_KEYS[table]
-        frames.append(
-            m.raw(table)
-            .where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .where(F.col("row_count") > 1)
-            .select(F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("key"), "row_count")
-        )
-    return _union(frames)
+    return (
+        _key_counts(m)
+        .where(F.col("key").isNotNull() & (F.col("n") > 1))
+        .select("table_name", "key", F.col("n").alias("row_count"))
+    )
 
 
 DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
