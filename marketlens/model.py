@@ -118,21 +118,33 @@ PAYMENT_SUCCESSED, REFUNDED, PAYMENT_PENDING, PAYMENT_FAILED = PAYMENT_STATUSES
 DELIVERED, SHIPPED = "Delivered", "Shipped"
 
 
+# Columns a load adds after the declared ones: (name, type) per table.
+DERIVED_COLUMNS: dict[str, tuple[tuple[str, T.DataType], ...]] = {
+    "order_items": (("total_sales", T.DecimalType(21, 2)),),
+}
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not have its declared column names and types."""
 
 
 def check_schema(name: str, df: DataFrame) -> DataFrame:
-    """Raise :class:`SchemaMismatch` unless ``df`` has exactly the declared names and types of ``name``."""
+    """Raise :class:`SchemaMismatch` unless ``df`` has exactly the declared names and types of ``name``.
+
+    A table stored by a load may also end with its derived columns (see ``DERIVED_COLUMNS``); they are dropped,
+    so every job sees the declared columns only.
+    """
     declared = [(f.name, f.dataType) for f in SCHEMAS[name].fields]
     found = [(f.name, f.dataType) for f in df.schema.fields]
-    if declared != found:
-        raise SchemaMismatch(f"table {name}: expected {declared}, found {found}")
-    return df
+    if found == declared:
+        return df
+    if found == declared + list(DERIVED_COLUMNS.get(name, ())):
+        return df.select(*SCHEMAS[name].fieldNames())
+    raise SchemaMismatch(f"table {name}: expected {declared}, found {found}")
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one stored Parquet table ``{path}/{name}.parquet`` and check its declared schema."""
+    """Read one stored Parquet table ``{path}/{name}.parquet`` (a file or a folder) and check its schema."""
     return check_schema(name, spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet"))
 
 

@@ -26,7 +26,7 @@ def split_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write kept orders to ``{target}/shop_orders`` and conflicting versions to ``{target}/shop_orders_quarantine``.
+    """Write kept orders to ``{target}/shop_orders.parquet`` and conflicting versions beside them.
 
     Returns the stored clean table: one row per kept order id, values as stored.
     """

@@ -35,7 +35,7 @@ CHECKS = {
 def validate_marketplace(
     spark: SparkSession, source: str, target: str | None = None, concurrent_jobs: int = 4
 ) -> DataFrame:
-    """Store the offending rows of each check as table ``{target}/{check}`` and return ``check_name, violations``.
+    """Store each check's offending rows as ``{target}/{check}.parquet`` and return ``check_name, violations``.
 
     The checks are independent Spark jobs; up to ``concurrent_jobs`` of them are submitted at once, so small
     checks share the cluster with large ones instead of waiting. Counts come from the stored rows, so the report

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.model import ALL_TABLES, SCHEMAS, Marketplace, check_schema, read_table
+from marketlens.model import ALL_TABLES, Marketplace, check_schema, read_table
 from marketlens.operators.facts import with_line_total
 
 ORDER_KEYED = ("shop_orders", "order_items", "payments", "shipping")
@@ -53,7 +53,7 @@ def catalog_marketplace(spark: SparkSession, database: str) -> Marketplace:
     """A bundle over the catalog tables of ``database``, with their declared columns, keeping the bucketing."""
     return Marketplace(
         {
-            name: check_schema(name, spark.table(f"{database}.{name}").select(*SCHEMAS[name].fieldNames()))
+            name: check_schema(name, spark.table(f"{database}.{name}"))
             for name in ALL_TABLES
         }
     )

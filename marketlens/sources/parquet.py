@@ -14,8 +14,11 @@ from marketlens.storage import fresh_dir
 
 
 def store_table(df: DataFrame, target: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet table ``{target}/{name}``, replacing earlier contents; returns the table's path."""
-    path = f"{target.rstrip('/')}/{name}"
+    """Write ``df`` as Parquet folder ``{target}/{name}.parquet``, replacing earlier contents; returns its path.
+
+    The naming matches ``read_table``, so a stored load is itself a table folder that ``Marketplace.read`` opens.
+    """
+    path = f"{target.rstrip('/')}/{name}.parquet"
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

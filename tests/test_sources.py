@@ -65,7 +65,7 @@ def test_load_twice_stores_the_same(spark, data_root, tmp_path):
     first = sorted(load_marketplace(spark, source, target).collect())
     second = sorted(load_marketplace(spark, source, target).collect())
     assert first == second
-    stored = spark.read.parquet(f"{target}/order_items")
+    stored = spark.read.parquet(f"{target}/order_items.parquet")
     assert "total_sales" in stored.columns
     assert stored.count() == read_table(spark, source, "order_items").count()
 
@@ -79,3 +79,19 @@ def test_clean_orders_law(spark, data_root):
     assert not kept & held
     assert kept | held == {r.order_id for r in orders.select("order_id").distinct().collect()}
     assert quarantine.groupBy("order_id").count().where(F.col("count") < 2).count() == 0
+
+
+def test_a_stored_load_opens_as_a_bundle(spark, data_root, tmp_path):
+    from collections import Counter
+
+    from marketlens.model import Marketplace
+    from marketlens.operators import sales
+    from oracle import rows_of_spark
+
+    source = f"{data_root}/sf0.001"
+    target = str(tmp_path / "store")
+    load_marketplace(spark, source, target).collect()
+    stored = Marketplace.read(spark, target)
+    assert stored.raw("order_items").columns == read_table(spark, source, "order_items").columns
+    want = Counter(rows_of_spark(sales.top_products(Marketplace.read(spark, source))))
+    assert Counter(rows_of_spark(sales.top_products(stored))) == want
