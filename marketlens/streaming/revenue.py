@@ -1,22 +1,65 @@
 """Daily revenue kept up to date as order lines arrive on a stream.
 
-Lines are deduplicated on ``order_item_id`` by Spark's state store, joined to a snapshot of the distinct dated
-order rows (a static table, stored once when the stream starts so no micro-batch recomputes it), and summed per
-order day by a streaming aggregation whose state is checkpointed. Each micro-batch replaces the stored daily table
-with the complete, updated aggregate (one row per day), so a restart resumes from the checkpoint and counts
-nothing twice.
+Lines are deduplicated on ``order_item_id`` by Spark's state store (so a redelivered line counts once, also across
+restarts) and each micro-batch is added to the daily table in ``foreachBatch``:
+
+* The static side, the distinct dated order rows, is stored once when the stream starts, sorted by ``order_id``.
+  A micro-batch reads it filtered to the batch's own order-id range, given as literals, so Parquet skips every row
+  group outside that range; new lines mostly belong to recent orders, so a batch reads a thin slice of the orders
+  instead of shuffling all of them.
+* ``daily/batch=N`` is the complete daily table after batch N (one row per day): the table of the latest earlier
+  batch plus this batch's per-day sums. A replayed batch is recomputed from the same inputs and rewrites the same
+  rows, and Spark's checkpoint records which batches are complete.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions.expressions import line_amount, money_sum
 from marketlens.model import SCHEMAS, Marketplace
 from marketlens.storage import fresh_dir
 from marketlens.streaming.posting import feed_path
 
+_DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("order_date", T.DateType()),
+        T.StructField("line_count", T.LongType()),
+        T.StructField("revenue", T.DecimalType(38, 2)),
+    ]
+)
+
+
+def read_daily(spark: SparkSession, root: str, below: int | None = None) -> DataFrame:
+    """The daily table after the latest batch (or the latest batch below ``below``)."""
+    root = root.rstrip("/")
+    versions = spark.read.option("basePath", f"{root}/daily").parquet(f"{root}/daily")
+    if below is not None:
+        versions = versions.where(F.col("batch") < below)
+    last = versions.agg(F.max("batch")).scalar()
+    return versions.where(F.col("batch") == last).drop("batch")
+
+
+def _add_batch(spark: SparkSession, root: str, lines: DataFrame, batch_id: int) -> None:
+    priced = lines.where(F.col("order_id").isNotNull()).select("order_id", line_amount().alias("amount"))
+    lo, hi = priced.agg(F.min("order_id"), F.max("order_id")).first()
+    previous = read_daily(spark, root, below=batch_id)
+    if lo is None:
+        current = previous
+    else:
+        orders = spark.read.parquet(f"{root}/orders").where(F.col("order_id").between(F.lit(lo), F.lit(hi)))
+        added = priced.join(orders, "order_id").groupBy("order_date").agg(
+            F.count(F.lit(1)).alias("line_count"), money_sum("amount").alias("revenue")
+        )
+        current = (
+            previous.unionByName(added)
+            .groupBy("order_date")
+            .agg(F.sum("line_count").cast("bigint").alias("line_count"), money_sum("revenue").alias("revenue"))
+        )
+    current.write.mode("overwrite").parquet(f"{root}/daily/batch={batch_id}")
+
 
 def start_daily_revenue_stream(
     spark: SparkSession,
@@ -30,21 +73,16 @@ def start_daily_revenue_stream(
     """Start summing the order-line files at ``lines`` per order day into ``{root}/daily``."""
     root = root.rstrip("/")
     orders = Marketplace.read(spark, tables).orders.where(F.col("order_date").isNotNull())
-    orders.select("order_id", "order_date").write.mode("overwrite").parquet(f"{root}/orders")
-    dated = spark.read.parquet(f"{root}/orders")
-    daily = (
+    orders.select("order_id", "order_date").orderBy("order_id").write.mode("overwrite").parquet(f"{root}/orders")
+    spark.createDataFrame([], _DAILY_SCHEMA).write.mode("overwrite").parquet(f"{root}/daily/batch=-1")
+    stream = (
         spark.readStream.schema(SCHEMAS["order_items"])
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(lines)
         .dropDuplicates(["order_item_id"])
-        .join(dated, "order_id")
-        .groupBy("order_date")
-        .agg(F.count(F.lit(1)).alias("line_count"), money_sum(line_amount()).alias("revenue"))
     )
-    writer = (
-        daily.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: df.write.mode("overwrite").parquet(f"{root}/daily"))
-        .option("checkpointLocation", f"{root}/_checkpoint")
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: _add_batch(spark, root, df, batch_id)).option(
+        "checkpointLocation", f"{root}/_checkpoint"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -54,7 +92,7 @@ def daily_revenue_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the order lines stored with ``tables``; returns the daily table after the whole stream."""
     root = fresh_dir(spark, "daily-revenue")
     start_daily_revenue_stream(spark, tables, feed_path(tables, "order_items"), root).awaitTermination()
-    return spark.read.parquet(f"{root}/daily")
+    return read_daily(spark, root)
 
 
 DAILY_REVENUE_STREAM_SQL = """

@@ -84,7 +84,7 @@ def test_daily_revenue_stream_across_batches(spark, tables, tmp_path):
     split_feed(f"{tables}/order_items.parquet", landing, 3)
     root = str(tmp_path / "daily")
     revenue.start_daily_revenue_stream(spark, tables, landing, root).awaitTermination()
-    got = spark.read.parquet(f"{root}/daily")
+    got = revenue.read_daily(spark, root)
     assert_same_rows(got, duck(tables), revenue.DAILY_REVENUE_STREAM_SQL)
 
 
@@ -114,4 +114,4 @@ def test_daily_revenue_stream_survives_restart(spark, tables, tmp_path):
     revenue.start_daily_revenue_stream(spark, tables, str(landing), root).awaitTermination()
     _stage(staged[1:], landing)
     revenue.start_daily_revenue_stream(spark, tables, str(landing), root).awaitTermination()
-    assert_same_rows(spark.read.parquet(f"{root}/daily"), duck(tables), revenue.DAILY_REVENUE_STREAM_SQL)
+    assert_same_rows(revenue.read_daily(spark, root), duck(tables), revenue.DAILY_REVENUE_STREAM_SQL)
