@@ -370,24 +370,30 @@ def _folded(c: Column) -> Column:
 
 @marketplace_job
 def status_variants(m: Marketplace) -> DataFrame:
-    """Stored status values that equal a known value only after trimming white space and ignoring case."""
-    frames = []
-    for table, column, known in STATUS_COLUMNS:
-        canonical = F.lit(None).cast("string")
-        for value in reversed(known):
-            canonical = F.when(_folded(F.col("value")) == value.lower(), F.lit(value)).otherwise(canonical)
-        counted = (
+    """Stored status values that equal a known value only after trimming white space and ignoring case.
+
+    The three status columns are tagged and counted in one aggregation (one shuffle, map-side combined).
+    """
+    values = _union(
+        [
             m.raw(table)
             .where(F.col(column).isNotNull() & ~F.col(column).isin(*known))
-            .groupBy(F.col(column).alias("value"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-        )
-        frames.append(
-            counted.withColumn("canonical_value", canonical)
-            .where(F.col("canonical_value").isNotNull())
-            .select(F.lit(column).alias("column_name"), "value", "canonical_value", "row_count")
-        )
-    return _union(frames)
+            .select(F.lit(column).alias("column_name"), F.col(column).alias("value"))
+            for table, column, known in STATUS_COLUMNS
+        ]
+    )
+    canonical = F.lit(None).cast("string")
+    for _, column, known in STATUS_COLUMNS:
+        for value in known:
+            match = (F.col("column_name") == column) & (_folded(F.col("value")) == value.lower())
+            canonical = F.when(match, F.lit(value)).otherwise(canonical)
+    return (
+        values.groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .withColumn("canonical_value", canonical)
+        .where(F.col("canonical_value").isNotNull())
+        .select("column_name", "value", "canonical_value", "row_count")
+    )
 
 
 def _status_variants_sql() -> str:
