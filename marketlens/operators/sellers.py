@@ -1,4 +1,4 @@
-"""Seller reports: success of the top sellers, inactive sellers and one scorecard row per seller."""
+"""Seller reports: success of the top sellers, inactive sellers and scorecards per seller and per month."""
 
 from __future__ import annotations
 
@@ -174,3 +174,68 @@ SELECT s.seller_id, s.seller_name, coalesce(oc.order_count, 0) AS order_count,
             ELSE CAST(oc.returned_orders AS DOUBLE) / CAST(oc.order_count AS DOUBLE) END AS return_rate
 FROM s LEFT JOIN oc ON oc.seller_id = s.seller_id LEFT JOIN lc ON lc.seller_id = s.seller_id
 """
+
+
+@marketplace_job
+def seller_monthly_scorecard(m: Marketplace) -> DataFrame:
+    """Per known seller and calendar month of the order: the seller scorecard's figures for that month.
+
+    Over distinct dated order rows of known sellers: orders, returned and cancelled orders are distinct order ids
+    (an id counts in each month one of its versions is dated in); lines and revenue come from those rows joined
+    to their distinct lines; return_rate = returned_orders / orders. Months without orders have no row.
+    """
+    status = F.col("order_status")
+    dated = m.orders.where(F.col("order_date").isNotNull() & F.col("seller_id").isNotNull()).select(
+        "order_id",
+        "seller_id",
+        "order_status",
+        F.year("order_date").alias("year"),
+        F.month("order_date").alias("month"),
+    )
+    per_order = (
+        dated.join(order_line_totals(m).select("order_id", "_lines", "_amount"), "order_id", "left")
+        .groupBy("seller_id", "year", "month", "order_id")
+        .agg(
+            F.max((status == RETURNED).cast("int")).alias("_returned"),
+            F.max((status == CANCELLED).cast("int")).alias("_cancelled"),
+            F.sum("_lines").alias("_lines"),
+            F.sum("_amount").alias("_amount"),
+        )
+    )
+    per_month = per_order.groupBy("seller_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.coalesce("_returned", F.lit(0))).cast("bigint").alias("returned_orders"),
+        F.sum(F.coalesce("_cancelled", F.lit(0))).cast("bigint").alias("cancelled_orders"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("line_count"),
+        money_sum("_amount").alias("revenue"),
+    )
+    known = m.raw("sellers").select("seller_id").distinct()
+    return per_month.join(known, "seller_id").select(
+        "seller_id",
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+        "orders",
+        "returned_orders",
+        "cancelled_orders",
+        "line_count",
+        "revenue",
+        (F.col("returned_orders").cast("double") / F.col("orders").cast("double")).alias("return_rate"),
+    )
+
+
+SELLER_MONTHLY_SCORECARD_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders WHERE order_date IS NOT NULL AND seller_id IN (SELECT seller_id FROM sellers)),
+i AS (SELECT DISTINCT * FROM order_items),
+oc AS (SELECT seller_id, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+              count(DISTINCT order_id) AS orders,
+              count(DISTINCT CASE WHEN order_status = 'Returned' THEN order_id END) AS returned_orders,
+              count(DISTINCT CASE WHEN order_status = 'Cancelled' THEN order_id END) AS cancelled_orders
+       FROM o GROUP BY 1, 2, 3),
+lc AS (SELECT o.seller_id, CAST(year(o.order_date) AS INTEGER) AS year, CAST(month(o.order_date) AS INTEGER) AS month,
+              count(*) AS line_count, CAST(sum(i.quantity * i.price_per_unit) AS DECIMAL(38,2)) AS revenue
+       FROM o JOIN i ON i.order_id = o.order_id GROUP BY 1, 2, 3)
+SELECT oc.seller_id, oc.year, oc.month, oc.orders, oc.returned_orders, oc.cancelled_orders,
+       coalesce(lc.line_count, 0) AS line_count, lc.revenue,
+       CAST(oc.returned_orders AS DOUBLE) / CAST(oc.orders AS DOUBLE) AS return_rate
+FROM oc LEFT JOIN lc ON lc.seller_id = oc.seller_id AND lc.year = oc.year AND lc.month = oc.month
+"""

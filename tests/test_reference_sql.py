@@ -62,6 +62,7 @@ CASES = [
     (sellers.inactive_sellers, sellers.INACTIVE_SELLERS_SQL),
     (sellers.inactive_sellers_anti, sellers.INACTIVE_SELLERS_ANTI_SQL),
     (sellers.seller_scorecard, sellers.SELLER_SCORECARD_SQL),
+    (sellers.seller_monthly_scorecard, sellers.SELLER_MONTHLY_SCORECARD_SQL),
     (products.product_profit_margin, products.PRODUCT_PROFIT_MARGIN_SQL),
     (products.product_return_rates, products.PRODUCT_RETURN_RATES_SQL),
     (products.product_revenue_decline, products.PRODUCT_REVENUE_DECLINE_SQL),
