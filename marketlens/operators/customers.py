@@ -179,16 +179,21 @@ SELECT * FROM r WHERE ranking <= 5
 
 @marketplace_job
 def customer_rfm(m: Marketplace, as_of: str = REPORT_DATE) -> DataFrame:
-    """Recency, frequency and monetary value per known customer that has at least one order row."""
-    per_customer = (
+    """Recency, frequency and monetary value per known customer that has at least one order row.
+
+    Order rows are reduced to one row per (customer, order id) first, so frequency is a plain count and a
+    customer with very many orders is absorbed by partial aggregation rather than a count-distinct expansion.
+    """
+    per_order = (
         m.orders.select("order_id", "customer_id", "order_date")
         .join(order_line_totals(m).select("order_id", "_amount"), "order_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.max("order_date").alias("last_order_date"),
-            F.count_distinct("order_id").alias("frequency"),
-            money_sum("_amount").alias("monetary"),
-        )
+        .groupBy("customer_id", "order_id")
+        .agg(F.max("order_date").alias("_last"), F.sum("_amount").alias("_amount"))
+    )
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.max("_last").alias("last_order_date"),
+        F.count(F.lit(1)).alias("frequency"),
+        money_sum("_amount").alias("monetary"),
     )
     known = m.raw("customers").select("customer_id").distinct()
     return per_customer.join(known, "customer_id").select(
