@@ -4,8 +4,8 @@
     python -m marketlens --list
 
 The result is written as Parquet (or headed CSV with ``--format csv``) to a new output folder; an existing folder
-is an error, never overwritten. Parameters of a report are passed as ``--param name=value`` (integers, decimals
-and text).
+is an error, never overwritten. Parameters of a report are passed as ``--param name=value`` (true or false,
+integers, decimals and text).
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ _MODULES = (
 
 
 def _value(text: str):
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
     for kind in (int, float):
         try:
             return kind(text)

@@ -23,3 +23,13 @@ def test_refuses_an_existing_output(spark, data_root, tmp_path):
     main(["row_counts", f"{data_root}/sf0.001", out, "--format", "csv"])
     with pytest.raises(Exception):
         main(["row_counts", f"{data_root}/sf0.001", out])
+
+
+def test_boolean_parameters(spark, data_root, tmp_path):
+    out = str(tmp_path / "steep")
+    assert main(["product_revenue_decline", f"{data_root}/sf0.01", out, "--param", "steepest=false"]) == 0
+    mild = [r.product_id for r in spark.read.parquet(out).collect()]
+    out2 = str(tmp_path / "steep2")
+    main(["product_revenue_decline", f"{data_root}/sf0.01", out2, "--param", "steepest=true"])
+    steep = [r.product_id for r in spark.read.parquet(out2).collect()]
+    assert mild and steep and set(mild) != set(steep)
