@@ -124,6 +124,22 @@ DERIVED_COLUMNS: dict[str, tuple[tuple[str, T.DataType], ...]] = {
 }
 
 
+# The stored tables promise that rows sharing these columns are exact copies (every table but shop_orders,
+# whose ids can carry conflicting versions, and category, whose ids are unique). Deduplicating on them equals
+# deduplicating whole rows but groups on one or two longs; order-keyed tables keep order_id in the key so a layout
+# bucketed by order_id still deduplicates without a shuffle.
+COPY_KEYS: dict[str, tuple[str, ...]] = {
+    "sellers": ("seller_id",),
+    "products": ("product_id",),
+    "inventory": ("inventory_id",),
+    "customers": ("customer_id",),
+    "order_items": ("order_id", "order_item_id"),
+    "payments": ("order_id", "payment_id"),
+    "shipping": ("order_id", "shipping_id"),
+    "sale_requests": ("seq",),
+}
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not have its declared column names and types."""
 
@@ -184,8 +200,10 @@ class Marketplace:
         return self._raw[name]
 
     def distinct(self, name: str) -> DataFrame:
+        """The table with exact repeated rows removed (on its copy key where the table promises one)."""
         if name not in self._distinct:
-            self._distinct[name] = self.raw(name).distinct()
+            raw = self.raw(name)
+            self._distinct[name] = raw.dropDuplicates(list(COPY_KEYS[name])) if name in COPY_KEYS else raw.distinct()
         return self._distinct[name]
 
     def with_table(self, name: str, df: DataFrame) -> Marketplace:
