@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LONG = T.LongType()
@@ -200,10 +201,20 @@ class Marketplace:
         return self._raw[name]
 
     def distinct(self, name: str) -> DataFrame:
-        """The table with exact repeated rows removed (on its copy key where the table promises one)."""
+        """The table with exact repeated rows removed (grouped on its copy key where the table promises one).
+
+        The copy-key form is an explicit group-by keeping each column's first value, which is what
+        ``dropDuplicates`` plans to; written out, it also composes with ``exceptAll``, which in Spark 4.1 fails to
+        bind columns over a ``dropDuplicates``.
+        """
         if name not in self._distinct:
             raw = self.raw(name)
-            self._distinct[name] = raw.dropDuplicates(list(COPY_KEYS[name])) if name in COPY_KEYS else raw.distinct()
+            if name in COPY_KEYS:
+                keys = list(COPY_KEYS[name])
+                others = [F.first(c).alias(c) for c in raw.columns if c not in keys]
+                self._distinct[name] = raw.groupBy(*keys).agg(*others).select(*raw.columns)
+            else:
+                self._distinct[name] = raw.distinct()
         return self._distinct[name]
 
     def with_table(self, name: str, df: DataFrame) -> Marketplace:
