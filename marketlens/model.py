@@ -11,7 +11,6 @@ from collections.abc import Mapping
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LONG = T.LongType()
@@ -125,22 +124,6 @@ DERIVED_COLUMNS: dict[str, tuple[tuple[str, T.DataType], ...]] = {
 }
 
 
-# The stored tables promise that rows sharing these columns are exact copies (every table but shop_orders,
-# whose ids can carry conflicting versions, and category, whose ids are unique). Deduplicating on them equals
-# deduplicating whole rows but groups on one or two longs; order-keyed tables keep order_id in the key so a layout
-# bucketed by order_id still deduplicates without a shuffle.
-COPY_KEYS: dict[str, tuple[str, ...]] = {
-    "sellers": ("seller_id",),
-    "products": ("product_id",),
-    "inventory": ("inventory_id",),
-    "customers": ("customer_id",),
-    "order_items": ("order_id", "order_item_id"),
-    "payments": ("order_id", "payment_id"),
-    "shipping": ("order_id", "shipping_id"),
-    "sale_requests": ("seq",),
-}
-
-
 class SchemaMismatch(ValueError):
     """A stored table does not have its declared column names and types."""
 
@@ -201,20 +184,13 @@ class Marketplace:
         return self._raw[name]
 
     def distinct(self, name: str) -> DataFrame:
-        """The table with exact repeated rows removed (grouped on its copy key where the table promises one).
+        """The table with exact repeated rows removed.
 
-        The copy-key form is an explicit group-by keeping each column's first value, which is what
-        ``dropDuplicates`` plans to; written out, it also composes with ``exceptAll``, which in Spark 4.1 fails to
-        bind columns over a ``dropDuplicates``.
+        Every column is a grouping key, so a filter on any column is still pushed below the deduplication into
+        the Parquet scan, and a layout bucketed by order id satisfies the grouping without a shuffle.
         """
         if name not in self._distinct:
-            raw = self.raw(name)
-            if name in COPY_KEYS:
-                keys = list(COPY_KEYS[name])
-                others = [F.first(c).alias(c) for c in raw.columns if c not in keys]
-                self._distinct[name] = raw.groupBy(*keys).agg(*others).select(*raw.columns)
-            else:
-                self._distinct[name] = raw.distinct()
+            self._distinct[name] = self.raw(name).distinct()
         return self._distinct[name]
 
     def with_table(self, name: str, df: DataFrame) -> Marketplace:

@@ -1,20 +1,15 @@
-"""The table bundle: deduplication on copy keys equals whole-row deduplication, and jobs take either form."""
+"""The table bundle: deduplicated tables, schema checks, and jobs taking a bundle or a folder."""
 
 import pytest
 
-from marketlens.model import ALL_TABLES, COPY_KEYS, Marketplace, SchemaMismatch, check_schema
+from marketlens.model import ALL_TABLES, Marketplace, SchemaMismatch, check_schema
 from marketlens.operators import sales
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_copy_keys_hold(spark, data_root, folder):
-    m = Marketplace.read(spark, f"{data_root}/{folder}")
+def test_deduplicated_tables_compose_with_except_all(spark, data_root):
+    m = Marketplace.read(spark, f"{data_root}/odd")
     for name in ALL_TABLES:
-        by_key = m.distinct(name)
-        whole = m.raw(name).distinct()
-        assert by_key.count() == whole.count(), name
-        if name in COPY_KEYS:
-            assert by_key.exceptAll(whole).count() == 0, name
+        assert m.distinct(name).exceptAll(m.raw(name)).count() == 0, name
 
 
 def test_jobs_take_a_bundle_or_a_folder(spark, data_root):

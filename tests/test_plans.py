@@ -94,3 +94,16 @@ def test_global_rank_windows_are_partitioned(m):
     # A partitioned window prints three lists (expressions, partition keys, order); an unpartitioned one two.
     unpartitioned = [line for line in windows if line.count("], [") < 2]
     assert unpartitioned and all("sum(_n" in line for line in unpartitioned), unpartitioned
+
+
+@pytest.mark.parametrize(
+    "report,pushed",
+    [
+        (quality.delivered_with_return_date, "EqualTo(delivery_status,Delivered)"),
+        (quality.returned_not_refunded, "EqualTo(order_status,Returned)"),
+        (operations.low_stock_alerts, "LessThan(stock,10)"),
+    ],
+)
+def test_filters_reach_the_scan_below_deduplication(m, report, pushed):
+    lines = [line for line in plan_text(report(m)).splitlines() if "PushedFilters" in line]
+    assert any(pushed in line for line in lines), lines
