@@ -62,7 +62,7 @@ def order_features(m: Marketplace) -> DataFrame:
     )
 
 
-def _pipeline(seed: int) -> Pipeline:
+def _pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="_carrier", outputCol="_carrier_index", handleInvalid="keep"),
@@ -80,24 +80,25 @@ def training_set(features: DataFrame) -> DataFrame:
     return features.where(settled).withColumn("_label", F.col("_returned").cast("double"))
 
 
-def train_return_model(features: DataFrame, seed: int = 42) -> PipelineModel:
-    return _pipeline(seed).fit(training_set(features))
+def train_return_model(features: DataFrame) -> PipelineModel:
+    """Fit the return model on the settled orders of ``features``."""
+    return _pipeline().fit(training_set(features))
 
 
 def holdout_auc(m: Marketplace, seed: int = 42, test_fraction: float = 0.25) -> float:
     """Area under the ROC curve on a held-out share of settled orders (split by a hash of the order id)."""
     data = training_set(order_features(m))
     held = (F.abs(F.xxhash64("order_id", F.lit(seed))) % 1000) < int(test_fraction * 1000)
-    model = _pipeline(seed).fit(data.where(~held))
+    model = _pipeline().fit(data.where(~held))
     scored = model.transform(data.where(held))
     return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="_label").evaluate(scored)
 
 
 @marketplace_job
-def return_risk_model(m: Marketplace, seed: int = 42) -> DataFrame:
+def return_risk_model(m: Marketplace) -> DataFrame:
     """Open (in-progress) orders with ``return_risk``, the model's probability that the order is returned."""
     features = order_features(m)
-    model = train_return_model(features, seed)
+    model = train_return_model(features)
     open_orders = features.where((F.col("_open") == 1) & (F.col("_returned") == 0) & (F.col("_completed") == 0))
     scored = model.transform(open_orders)
     return scored.select("order_id", vector_to_array(F.col("probability"))[1].alias("return_risk"))
