@@ -107,3 +107,15 @@ def test_global_rank_windows_are_partitioned(m):
 def test_filters_reach_the_scan_below_deduplication(m, report, pushed):
     lines = [line for line in plan_text(report(m)).splitlines() if "PushedFilters" in line]
     assert any(pushed in line for line in lines), lines
+
+
+def _all_jobs():
+    from marketlens.cli import load_jobs
+
+    return {name: job for name, job in load_jobs().items() if not job.__module__.startswith("marketlens.models")}
+
+
+@pytest.mark.parametrize("name", sorted(_all_jobs()))
+def test_no_job_pairs_all_rows(m, name):
+    text = plan_text(_all_jobs()[name](m))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
