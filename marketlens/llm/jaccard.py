@@ -151,23 +151,33 @@ def near_duplicates(
     postings = sets.select("node", "n", F.posexplode("prefix").alias("at", "gram"))
 
     def member(seed: int) -> Column:
-        chosen = F.struct(F.xxhash64("node", F.lit(seed)).alias("h"), "node", "n", "at")
+        chosen = F.struct(F.xxhash64("node", F.lit(seed)).alias("h"), F.struct("node", "n", "at").alias("m"))
         return F.min(chosen).over(by_gram).alias(f"member{seed}")
 
     shared = postings.select("*", F.count("*").over(by_gram).alias("held"), member(0), member(1)).where("held > 1")
-    shared = stored(shared, "shared")
+    shared = stored(shared.drop("held"), "shared")
 
     def candidates(pairs: DataFrame) -> DataFrame:
-        """Distinct pairs from (a, n_a, at_a, b, n_b, at_b) that pass the length and positional filters."""
+        """Distinct pairs from rows (a, n_a, at_a, b, n_b, at_b), one for each of the rarest n-grams that they share.
+
+        They pass the length and positional filters, and the n-grams shared early leave enough room for the rest: any
+        other shared one is beyond the rarest of one of the two.
+        """
         rest = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
         before = F.least("at_a", "at_b")
         pairs = pairs.where(_can_reach(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent))
         pairs = pairs.where(_can_reach(rest + before, F.col("n_a"), F.col("n_b"), percent))
-        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
+        sizes = F.col("n_a") + F.col("n_b"), F.greatest("n_a", "n_b")
+        pairs = pairs.where("a <> b").select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), sizes[0].alias("both"), sizes[1].alias("larger")
+        )
+        pairs = pairs.groupBy("a", "b", "both", "larger").agg(F.count("*").alias("early"))
+        beyond = F.expr(f"(larger * {percent} + 99) div 100 - 1")
+        return pairs.where(_can_reach(F.col("early") + beyond, F.col("both"), F.lit(0), percent)).select("a", "b")
 
     names = ["a", "n_a", "at_a", "b", "n_b", "at_b"]
-    first = shared.select("node", "n", "at", F.explode(F.array("member0", "member1")).alias("m"))
-    first = candidates(first.select("node", "n", "at", "m.node", "m.n", "m.at").toDF(*names))
+    first = shared.select("node", "n", "at", F.explode(F.array_distinct(F.array("member0.m", "member1.m"))).alias("m"))
+    first = stored(candidates(first.select("node", "n", "at", "m.node", "m.n", "m.at").toDF(*names)), "pairs")
     # Copies that different tasks met have equal digests.
     copies = sets.groupBy("digest").agg(F.min("node").alias("first"))
     copies = sets.select("digest", F.col("node").alias("a")).join(copies, "digest").select("a", F.col("first").alias("b"))
