@@ -4,9 +4,9 @@ Each document's distinct n-grams are ordered rarest first. Two documents similar
 first few of that order, so only those are joined. Pairs then pass the length, positional and suffix filters and are
 verified once, on their whole sets.
 
-Large groups of near copies are not expanded into all pairs. First every document is compared with two fixed members
-of each group it shares an n-gram with, and what links becomes one component; then every remaining candidate pair
-whose ends lie in different components is verified. No link between two components is left out.
+Large groups of near copies are not expanded into all pairs. First, in ``ROUNDS`` rounds, every document is compared
+with one member of each group it shares an n-gram with, and what links becomes one component; then every remaining
+candidate pair whose ends lie in different components is verified. No link between two components is left out.
 
 Words are what white space separates, with A to Z lower-cased. A document with fewer words than an n-gram has its whole
 sequence as its only one; a document without words or text has none and is linked with nothing. Copies and repeated
@@ -30,7 +30,9 @@ from pyspark.sql.functions import pandas_udf
 from marketlens.llm.graphs import components, stored
 
 SLOTS = 1 << 18  # counters of n-gram frequencies; a few hundred kilobytes whatever the corpus
-PARTS = 16
+PARTS = 64
+EARLY = 32  # similar sets share one of their rarest n-grams, and one more for every so many members
+ROUNDS = 2
 
 
 def ngrams(text: str | None, width: int) -> np.ndarray:
@@ -93,9 +95,9 @@ def _ngram_sets(documents: DataFrame, width: int, percent: int, id_col: str, tex
                     continue
                 nodes[digest] = node = task + len(nodes)
                 order = np.lexsort((hashes, common.value[_slots(hashes)]))
-                prefix = hashes[order[: n - -(-n * percent // 100) + 1]].astype(np.int64)
+                prefix = hashes[order[: n - -(-n * percent // 100) + 1 + n // EARLY]].astype(np.int64)
                 short = np.sort((hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32))
-                parts = np.bincount(short >> 28, minlength=PARTS)
+                parts = np.bincount(short >> 26, minlength=PARTS)
                 rows.append((node, n, digest, prefix, short.tobytes(), parts))
             columns = list(zip(*rows)) if rows else [()] * 6
             kinds = pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())
@@ -138,6 +140,40 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(similar("grams_a", "grams_b")).select("a", "b")
 
 
+def _shared_rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The n-grams to join on: gram, node, set size n and place in the node's order.
+
+    Similar sets share not one but several of their rarest n-grams (see ``EARLY``). So of those that a node shares with
+    any other, now counted exactly, it can leave out that many less one of the most common, and a node that shares
+    fewer has no partner. What many documents quote then joins only those that have little else.
+    """
+    postings = sets.select("node", "n", F.posexplode("prefix").alias("at", "gram"))
+    held = postings.withColumn("held", F.count("*").over(Window.partitionBy("gram"))).where("held > 1")
+    own = Window.partitionBy("node")
+    ranked = held.withColumn("rank", F.row_number().over(own.orderBy("held", "gram"))).withColumn("all", F.count("*").over(own))
+    # A partner may be smaller, and then promises fewer.
+    promised = F.expr(f"1 + (n * {percent} div 100) div {EARLY}")
+    return ranked.where(F.col("rank") <= F.col("all") - promised + 1).select("gram", "node", "n", "at")
+
+
+def _between_components(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """``shared`` with each node's component and its size, for n-grams that occur in more than one component."""
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    placed = shared.join(groups.join(sizes, "component").select("node", "component", "size"), "node", "left").select(
+        "gram", "node", "n", "at", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
+    )
+    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return stored(placed.join(mixed.where("low <> high").select("gram"), "gram"), "placed")
+
+
+def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs from rows (a, n_a, at_a, b, n_b, at_b) that pass the length and positional filters."""
+    pairs = pairs.where(_can_reach(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent))
+    shared = F.least("at_a", "at_b") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    pairs = pairs.where(_can_reach(shared, F.col("n_a"), F.col("n_b"), percent))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(
     documents: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -147,53 +183,30 @@ def near_duplicates(
     """
     rows = _ngram_sets(documents, width, percent, id_col, text_col)
     sets = rows.where(F.col("grams").isNotNull())
-    by_gram = Window.partitionBy("gram")
-    postings = sets.select("node", "n", F.posexplode("prefix").alias("at", "gram"))
+    shared = stored(_shared_rarest(sets, percent), "shared")
 
-    def member(seed: int) -> Column:
-        chosen = F.struct(F.xxhash64("node", F.lit(seed)).alias("h"), F.struct("node", "n", "at").alias("m"))
-        return F.min(chosen).over(by_gram).alias(f"member{seed}")
-
-    shared = postings.select("*", F.count("*").over(by_gram).alias("held"), member(0), member(1)).where("held > 1")
-    shared = stored(shared.drop("held"), "shared")
-
-    def candidates(pairs: DataFrame) -> DataFrame:
-        """Distinct pairs from rows (a, n_a, at_a, b, n_b, at_b), one for each of the rarest n-grams that they share.
-
-        They pass the length and positional filters, and the n-grams shared early leave enough room for the rest: any
-        other shared one is beyond the rarest of one of the two.
-        """
-        rest = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-        before = F.least("at_a", "at_b")
-        pairs = pairs.where(_can_reach(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent))
-        pairs = pairs.where(_can_reach(rest + before, F.col("n_a"), F.col("n_b"), percent))
-        sizes = F.col("n_a") + F.col("n_b"), F.greatest("n_a", "n_b")
-        pairs = pairs.where("a <> b").select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), sizes[0].alias("both"), sizes[1].alias("larger")
-        )
-        pairs = pairs.groupBy("a", "b", "both", "larger").agg(F.count("*").alias("early"))
-        beyond = F.expr(f"(larger * {percent} + 99) div 100 - 1")
-        return pairs.where(_can_reach(F.col("early") + beyond, F.col("both"), F.lit(0), percent)).select("a", "b")
-
-    names = ["a", "n_a", "at_a", "b", "n_b", "at_b"]
-    first = shared.select("node", "n", "at", F.explode(F.array_distinct(F.array("member0.m", "member1.m"))).alias("m"))
-    first = stored(candidates(first.select("node", "n", "at", "m.node", "m.n", "m.at").toDF(*names)), "pairs")
     # Copies that different tasks met have equal digests.
     copies = sets.groupBy("digest").agg(F.min("node").alias("first"))
     copies = sets.select("digest", F.col("node").alias("a")).join(copies, "digest").select("a", F.col("first").alias("b"))
-    links = stored(_verified(first, sets, percent).union(copies.where("a <> b")), "links")
-    groups = components(links)
-
-    placed = shared.select("gram", "node", "n", "at").join(groups, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = stored(placed.join(mixed.where("low <> high").select("gram"), "gram"), "placed")
-    left = placed.select("gram", "component", "node", "n", "at").toDF("gram", "c_a", "a", "n_a", "at_a")
-    right = placed.select("gram", "component", "node", "n", "at").toDF("gram", "c_b", "b", "n_b", "at_b")
-    second = candidates(left.join(right, "gram").where("c_a < c_b").select(*names)).join(first, ["a", "b"], "left_anti")
-    more = stored(_verified(second, sets, percent), "links")
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    links = stored(copies.where("a <> b"), "links")
+    groups, tried = components(links), None
+    for turn in range(ROUNDS + 1):
+        placed = _between_components(shared, groups)
+        left = placed.toDF("gram", "a", "n_a", "at_a", "c_a", "size_a")
+        right = placed.toDF("gram", "b", "n_b", "at_b", "c_b", "size_b")
+        if turn < ROUNDS:  # one member of each group, from its largest component
+            largest = F.struct("size_b", F.xxhash64("b", F.lit(turn)))
+            right = right.groupBy("gram").agg(F.max_by(F.struct("b", "n_b", "at_b", "c_b"), largest).alias("m")).select("gram", "m.*")
+            pairs = left.join(right, "gram").where("c_a <> c_b")
+        else:
+            pairs = left.join(right, "gram").where("c_a < c_b")
+        pairs = _candidates(pairs, percent)
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        found = stored(_verified(pairs, sets, percent), "links")
+        tried = pairs if tried is None else tried.union(pairs)
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = components(links)
 
     reached = rows.join(groups, "node", "left").select(
         "id", "n", F.when(F.col("n") > 0, F.coalesce("component", "node")).alias("component")
