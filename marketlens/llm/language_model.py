@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.graphs import stored
 
-SYMBOLS, WINDOW, OVERLAP, WIDTH, HIDDEN = 255, 64, 16, 32, 64
+SYMBOLS, WINDOW, OVERLAP, WIDTH, HIDDEN = 255, 32, 8, 32, 32
 COMMON_WORDS = 200_000
-FREQUENCY_SHARE = 0.6  # of a word's probability that comes from its frequency, if it is a common word
+FREQUENCY_SHARE = 0.85  # of a word's probability that comes from its frequency, if it is a common word
 END_HASH = xxhash.xxh3_64_intdigest(b" ")  # no word is a space
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -110,15 +110,16 @@ class AttentionModel:
         self.w["place"] *= np.float32(0.5)
         share = np.bincount(self.symbol, id_counts + 0.1, SYMBOLS + 1)
         self.w["bias"] = np.log(share / share.sum()).astype(np.float32)
-        self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+        self.mask = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
     def _forward(self, before: np.ndarray) -> dict[str, np.ndarray]:
         w, a = self.w, {}
         a["x"] = x = w["embed"][before] + w["place"]
         a["q"], a["k"], a["v"] = x @ (w["q"] * np.float32(WIDTH**-0.5)), x @ w["k"], x @ w["v"]
-        scores = a["q"] @ a["k"].transpose(0, 2, 1)
-        scores += self.mask
-        a["a"] = _softmax(scores)
+        a["a"] = scores = a["q"] @ a["k"].transpose(0, 2, 1)
+        np.exp(np.minimum(scores, 60, out=scores), out=scores)
+        scores *= self.mask
+        scores /= scores @ np.ones((WINDOW, 1), scores.dtype)
         a["mixed"] = a["a"] @ a["v"]
         a["h"] = x + a["mixed"] @ w["o"]
         a["up"] = np.maximum(a["h"] @ w["up"], 0)
@@ -193,11 +194,11 @@ class AttentionModel:
             y = self._forward(before[i : i + 64])["y"]
             wanted = scored[i : i + 64]
             at = places[i : i + 64][wanted]
-            logits = y[wanted] @ self.w["out"] + self.w["bias"]
-            top = logits.max(axis=1)
-            own = logits[np.arange(len(at)), after[at]] - top
-            logits -= top[:, None]
-            found[at] += own - np.log(np.exp(logits, out=logits).sum(axis=1))
+            logits = y[wanted] @ self.w["out"]
+            logits += self.w["bias"]
+            np.minimum(logits, 80, out=logits)
+            own = logits[np.arange(len(at)), after[at]]
+            found[at] += own - np.log(np.exp(logits, out=logits) @ np.ones(SYMBOLS + 1, np.float32))
         return found
 
 
@@ -217,9 +218,9 @@ def word_counts(texts: DataFrame, flush_at: int = 1_000_000) -> DataFrame:
 
         def rows() -> pa.RecordBatch:
             hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in counts), np.uint64, len(counts))
-            found = pa.array(hashes.astype(np.int64)), pa.array(np.fromiter(counts.values(), np.int64, len(counts)))
+            found = [pa.array(hashes.astype(np.int64)), pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())]
             counts.clear()
-            return pa.RecordBatch.from_arrays(list(found), names=["word", "n"])
+            return pa.RecordBatch.from_arrays(found, names=["word", "spelled", "n"])
 
         for _, texts_words in _batches(batches):
             for words in texts_words:
@@ -229,34 +230,38 @@ def word_counts(texts: DataFrame, flush_at: int = 1_000_000) -> DataFrame:
                 yield rows()
         yield rows()
 
-    return stored(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    counted = texts.mapInArrow(count, "word long, spelled binary, n long").groupBy("word", "spelled")
+    return stored(counted.agg(F.sum("n").alias("n")), "words")
 
 
-def subword_counts(texts: DataFrame, ranks_path: str) -> np.ndarray:
-    """How often each subword id occurs in a table of one text column."""
+def subword_counts(words: DataFrame, ranks_path: str) -> np.ndarray:
+    """How often each subword id occurs in the texts that ``word_counts`` counted."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = subword_ids(ranks_path)
-        counts = np.zeros(subwords.end + 1, np.int64)
-        for _, texts_words in _batches(batches):
-            counts += np.bincount(np.concatenate([subwords.text(w) for w in texts_words]), minlength=len(counts))
+        counts = np.zeros(subwords.end + 1)
+        for batch in batches:
+            n = batch.column(1).to_numpy()
+            ids = [np.frombuffer(subwords[w], "<u4") if w != b" " else [subwords.end] for w in batch.column(0).to_pylist()]
+            counts += np.bincount(np.concatenate(ids), np.repeat(n, [len(i) for i in ids]), len(counts))
         ids = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], names=["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids].astype(np.int64))], names=["id", "n"])
 
-    found = texts.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    found = words.select("spelled", "n").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(subword_ids(ranks_path).end + 1)
     counts[found["id"]] = found["n"]
     return counts
 
 
 def fit_language_model(
-    training: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", max_documents: int = 2000
+    training: DataFrame, words: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
+    max_documents: int = 2000,
 ) -> AttentionModel:
-    """A model with the subword frequencies of all training documents.
+    """A model with the subword frequencies of all training documents, whose ``word_counts`` are ``words``.
 
     Its attention weights are learned from at most ``max_documents`` of them, chosen by a hash of their id.
     """
-    model = AttentionModel(subword_counts(training.select(text_col), ranks_path))
+    model = AttentionModel(subword_counts(words, ranks_path))
     chosen = training.select(F.xxhash64(id_col).alias("h")).distinct().orderBy("h").limit(max_documents).agg(F.max("h")).first()[0]
     if chosen is None:
         return model
@@ -279,10 +284,10 @@ def language_model_scores(
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     # With (count + 0.1) / total as probability; the extra word stands for all unseen ones.
     total = size["tokens"] + 0.1 * (size["words"] + 1)
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
+    common = counts.select("word", "n").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
     shared = spark.sparkContext.broadcast((
         common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64),
-        fit_language_model(training, ranks_path, id_col, text_col),
+        fit_language_model(training, counts, ranks_path, id_col, text_col),
     ))
     chosen = documents.select(F.col(id_col).alias("id"), held_out.alias("held_out"), text_col)
 
@@ -313,7 +318,7 @@ def language_model_scores(
 
     schema = f"id {chosen.schema[0].dataType.simpleString()}, held_out boolean, tokens long, known long, base double, score double, rare array<long>"
     scored = stored(chosen.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+    rare = scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
     rare = rare.groupBy("row").agg(
         F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(total))).alias("rest")
     )

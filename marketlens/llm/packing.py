@@ -28,17 +28,20 @@ from marketlens.storage import fresh_dir
 _PIECES = "{id} {id_type}, piece int, start long, length int, ids array<int>, ids_crc32 long, task int, nth long"
 
 
+_LATIN = range(0x180)
+
+
 def _characters(test) -> str:
-    """A regular-expression class body of the characters below U+0250 that pass ``test``."""
-    return "".join(re.escape(chr(i)) for i in range(0x250) if test(chr(i)))
+    """A regular-expression class body of the Latin characters that pass ``test``."""
+    return "".join(re.escape(chr(i)) for i in _LATIN if test(chr(i)))
 
 
 class WordTokenizer(dict):
     """Token ids, as little-endian 32-bit bytes, by the tokenizer file's own rules.
 
     A tokenizer that splits text into words before it merges gives every word the same ids wherever it stands, so
-    words are looked up here and only new ones go through the tokenizer. Text outside the Latin blocks, where
-    normalisation could join neighbours, and special tokens go through it whole.
+    words are looked up here and only new ones are merged by the tokenizer's model. Text with other than plain Latin
+    characters, where normalisation could join neighbours, and special tokens go through the tokenizer whole.
     """
 
     def __init__(self, path: str, cached_words: int = 400_000):
@@ -50,12 +53,16 @@ class WordTokenizer(dict):
         digits = _characters(lambda c: unicodedata.category(c)[0] == "N")
         spaces = "\t\n\v\f\r \x85\xa0"
         self.words = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^{letters}{digits}{spaces}]+").findall
-        self.whole = re.compile("[^\x00-ɏ]|<\\|").search
+        self.whole = re.compile("[^\x00-\u017f]|\u0130|<\\|").search
+        # How the tokenizer writes each character before it merges.
+        written = ((i, self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(i))) for i in _LATIN)
+        self.written = {i: parts[0][0] for i, parts in written if parts}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.cached_words:
             self.clear()
-        ids = self[word] = self._encode(word)
+        merged = self.tokenizer.model.tokenize(word.translate(self.written))
+        ids = self[word] = np.array([t.id for t in merged], "<u4").tobytes()
         return ids
 
     def _encode(self, text: str) -> bytes:
