@@ -242,6 +242,8 @@ def subword_counts(words: DataFrame, ranks_path: str) -> np.ndarray:
         counts = np.zeros(subwords.end + 1)
         for batch in batches:
             n = batch.column(1).to_numpy()
+            if not len(n):
+                continue
             ids = [np.frombuffer(subwords[w], "<u4") if w != b" " else [subwords.end] for w in batch.column(0).to_pylist()]
             counts += np.bincount(np.concatenate(ids), np.repeat(n, [len(i) for i in ids]), len(counts))
         ids = np.flatnonzero(counts)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.storage import fresh_dir
+from marketlens.llm.graphs import stored
 
 _PIECES = "{id} {id_type}, piece int, start long, length int, ids array<int>, ids_crc32 long, task int, nth long"
 
@@ -165,10 +165,7 @@ def pack_documents(
 ) -> DataFrame:
     """Every piece of every document with its ids and its place: ``sequence_id`` and ``offset`` in that sequence."""
     spark = documents.sparkSession
-    path = fresh_dir(spark, "pieces")
-    pieces = tokenised_pieces(documents, tokenizer_path, max_tokens, id_col, text_col)
-    pieces.write.option("compression", "zstd").parquet(path)
-    pieces = spark.read.parquet(path)
+    pieces = stored(tokenised_pieces(documents, tokenizer_path, max_tokens, id_col, text_col), "pieces")
 
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

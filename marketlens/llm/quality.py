@@ -152,7 +152,7 @@ def fit_quality(
         F.xxhash64(id_col).alias("h"), F.col(label_col).alias("y"), features(F.col(text_col)).alias("x")
     )
     sample = rows.orderBy("h", "x").limit(max_documents).collect()
-    return QualityModel(np.array([r["x"] for r in sample]).reshape(len(sample), -1), np.array([r["y"] for r in sample]))
+    return QualityModel(np.array([r["x"] for r in sample]).reshape(-1, len(FEATURES)), np.array([r["y"] for r in sample]))
 
 
 def quality(model: QualityModel, text: Column) -> Column:
@@ -160,7 +160,7 @@ def quality(model: QualityModel, text: Column) -> Column:
 
     @pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.array([text_features(t) for t in texts]).reshape(len(texts), -1)))
+        return pd.Series(model.score(np.array([text_features(t) for t in texts]).reshape(-1, len(FEATURES))))
 
     return score(text)
 

@@ -89,10 +89,9 @@ def curve_shards(
     order = [F.col("_curve"), F.xxhash64(id_col), F.col(id_col)]
     ordered = df.withColumn("_curve", curve_index(df, columns)).repartitionByRange(partitions, *order)
     # Positions are stored with the rows, so a task that runs again cannot change them.
-    ordered.sortWithinPartitions(*order).drop("_curve").withColumn(_ROW, F.monotonically_increasing_id()).write.option(
-        "compression", "zstd"
-    ).parquet(path)
-    stored = spark.read.parquet(path)
+    ordered = ordered.sortWithinPartitions(*order).drop("_curve").withColumn(_ROW, F.monotonically_increasing_id())
+    ordered.write.option("compression", "zstd").parquet(path)
+    stored = spark.read.schema(ordered.schema).parquet(path)
     part = F.shiftright(_ROW, 33)
     sizes = stored.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))  # a row per partition
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
