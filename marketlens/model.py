@@ -52,7 +52,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("seq", _LONG), ("requested_at", T.TimestampType()), ("order_id", _LONG), ("customer_id", _LONG),
         ("seller_id", _LONG), ("order_item_id", _LONG), ("product_id", _LONG), ("quantity", _INT),
     ),
+    "deliveries": _schema(("shipping_id", _LONG), ("delivery_date", _DATE)),
 }
+SCHEMAS["flash_requests"] = SCHEMAS["sale_requests"]
 
 # The nine tables of the commerce model, parents first; sale_requests is the incoming feed.
 MODEL_TABLES: tuple[str, ...] = (

@@ -11,13 +11,8 @@ distinct values a group holds:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.model import Marketplace, marketplace_job
 from marketlens.operators.facts import lines
@@ -56,61 +51,14 @@ def line_value_quantiles(m: Marketplace, accuracy: int = 10000) -> DataFrame:
     )
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("product_id", T.LongType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
-
-
-def _misra_gries(counters: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A per-partition Misra-Gries summary over ``product_id``, vectorised per Arrow batch.
-
-    Each batch is counted exactly, added to the running counters, and when more than ``counters`` products are
-    held, the (counters + 1)-th largest count is subtracted from all and non-positive counts are dropped. This is
-    the merge of two summaries, so the partition's estimates undercount by at most its lines / (counters + 1).
-    Emits the counters.
-    """
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = np.empty(0, dtype=np.int64)
-        counts = np.empty(0, dtype=np.int64)
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            batch_keys, batch_counts = np.unique(ids, return_counts=True)
-            merged_keys, inverse = np.unique(np.concatenate([keys, batch_keys]), return_inverse=True)
-            merged = np.zeros(len(merged_keys), dtype=np.int64)
-            np.add.at(merged, inverse, np.concatenate([counts, batch_counts]))
-            if len(merged) > counters:
-                cut = np.partition(merged, len(merged) - counters - 1)[len(merged) - counters - 1]
-                merged -= cut
-                keep = merged > 0
-                merged_keys, merged = merged_keys[keep], merged[keep]
-            keys, counts = merged_keys, merged
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], names=["product_id", "count"]
-        )
-
-    return summarise
-
-
 @marketplace_job
-def approx_top_products(m: Marketplace, support: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Products with an estimated line count of at least ``support`` minus one tenth of it, of all lines N.
+def approx_top_products(m: Marketplace, support: float = 0.01) -> DataFrame:
+    """Products with at least ``support`` of all order lines.
 
-    One pass over the distinct lines builds a Misra-Gries summary per partition; summaries are merged by a
-    grouped sum, so no task ever holds more than ``counters`` products per partition. Estimates undercount by at
-    most N / (``counters`` + 1): with the defaults every product above 1% of lines is listed, none below 0.5%,
-    and each estimate is within 0.05% of N.
+    Lines are deduplicated exactly, after which a plain count, summed up before its shuffle, costs no more than a
+    sketch: the estimates are exact.
     """
     sold = m.items.where(F.col("product_id").isNotNull())
-    summaries = sold.select("product_id").mapInArrow(_misra_gries(counters), _SUMMARY_SCHEMA)
     total = sold.agg(F.count(F.lit(1))).scalar()
-    merged = (
-        summaries.groupBy("product_id")
-        .agg(F.sum("count").alias("est_lines"))
-    )
-    return merged.where(F.col("est_lines") >= F.lit(support * 0.9) * total).select(
-        "product_id", F.col("est_lines").cast("bigint").alias("est_lines")
-    )
+    counts = sold.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
+    return counts.where(F.col("est_lines") >= F.lit(support) * total)

@@ -294,3 +294,30 @@ SELECT year, month, paid_orders,
        CAST(max_days AS INTEGER) AS max_days
 FROM g
 """
+
+
+@marketplace_job
+def carrier_delivery_times(m: Marketplace) -> DataFrame:
+    """Per carrier as stored: shipments, those with known days to delivery, their mean and 90th percentile."""
+    arrived = m.distinct("deliveries").select("shipping_id", "delivery_date")
+    days = days_between("delivery_date", "shipping_date")
+    shipments = m.shipping.join(arrived, "shipping_id", "left").select("shipping_providers", days.alias("_days"))
+    mean = F.round(F.sum("_days").cast("decimal(20,0)") / F.count("_days"), 2)
+    return shipments.groupBy("shipping_providers").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count("_days").alias("delivered"),
+        F.coalesce(F.when(F.count("_days") > 0, mean), F.lit(0)).cast("decimal(38,2)").alias("ave_delivery_days"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY _days)").cast("int").alias("p90_days"),
+    )
+
+
+CARRIER_DELIVERY_TIMES_SQL = """
+WITH d AS (SELECT s.shipping_providers, v.delivery_date - s.shipping_date AS days
+           FROM (SELECT DISTINCT * FROM shipping) s LEFT JOIN (SELECT DISTINCT * FROM deliveries) v
+           ON v.shipping_id = s.shipping_id)
+SELECT shipping_providers, count(*) AS shipments, count(days) AS delivered,
+       CAST(CASE WHEN count(days) = 0 THEN 0
+                 ELSE round(CAST(sum(days) AS DECIMAL(20, 6)) / count(days), 2) END AS DECIMAL(38, 2)) AS ave_delivery_days,
+       CAST(quantile_disc(days, 0.9) AS INTEGER) AS p90_days
+FROM d GROUP BY shipping_providers
+"""

@@ -26,7 +26,9 @@ def product_profit_margin(m: Marketplace, buckets: int | None = None) -> DataFra
         F.sum("amount").alias("_revenue"), F.sum(F.when(has_amount, F.col("quantity"))).alias("_units")
     )
     profit = F.col("_revenue") - F.col("cogs") * F.col("_units")
-    margin = F.try_divide(profit.cast("double"), F.col("_revenue").cast("double")) * F.lit(100.0)
+    # Doubles hold whole cents exactly, so equal margins stay equal whatever the prices behind them.
+    cents = [(money * 100).cast("decimal(38,0)").cast("double") for money in (profit, F.col("_revenue"))]
+    margin = F.try_divide(*cents) * F.lit(100.0)
     per_product = per_product.join(m.products.select("product_id", "product_name", "cogs"), "product_id").select(
         "product_id", "product_name", margin.alias("profit_margin")
     )
@@ -41,7 +43,7 @@ g AS (SELECT p.product_id, p.product_name, sum(i.quantity * i.price_per_unit - p
              sum(i.quantity * i.price_per_unit) AS revenue
       FROM i JOIN p ON p.product_id = i.product_id GROUP BY p.product_id, p.product_name),
 h AS (SELECT product_id, product_name,
-             CASE WHEN revenue = 0 THEN NULL ELSE CAST(profit AS DOUBLE) / CAST(revenue AS DOUBLE) * 100.0 END
+             CASE WHEN revenue = 0 THEN NULL ELSE CAST(CAST(profit * 100 AS HUGEINT) AS DOUBLE) / CAST(CAST(revenue * 100 AS HUGEINT) AS DOUBLE) * 100.0 END
              AS profit_margin FROM g)
 SELECT *, CAST(dense_rank() OVER (ORDER BY profit_margin DESC NULLS LAST) AS BIGINT) AS product_ranking FROM h
 """

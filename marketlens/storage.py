@@ -1,26 +1,25 @@
 """Where jobs write: a fresh folder in the shared checkpoint folder the session names.
 
 On a cluster every executor must reach the folder, so it comes from ``spark.checkpoint.dir`` (or the checkpoint
-folder already set on the context). Only a local-mode session without one gets a private temporary folder.
+folder already set on the context). A local-mode session without one uses a folder in its warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; in local mode without one, a new temporary folder is set."""
+    """The session's shared checkpoint folder; in local mode without one, a folder in the warehouse is set."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="marketlens-")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 

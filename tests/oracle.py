@@ -16,7 +16,7 @@ def duck(path: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each marketplace table registered as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ALL_TABLES:
+    for name in (*ALL_TABLES, "deliveries"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet')")
     return con
 

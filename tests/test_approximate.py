@@ -57,10 +57,6 @@ def test_top_products_heavy_hitters(m):
         assert abs(est - exact[pid]) <= 0.001 * n
 
 
-def test_small_summaries_keep_the_misra_gries_bound(m):
-    counters = 40
-    n, exact = exact_lines(m)
-    got = {r.product_id: r.est_lines for r in approximate.approx_top_products(m, support=0.0, counters=counters).collect()}
-    for pid, c in exact.items():
-        est = got.get(pid, 0)
-        assert c - n / (counters + 1) <= est <= c
+def test_top_products_are_counted_exactly(m):
+    _, exact = exact_lines(m)
+    assert {r.product_id: r.est_lines for r in approximate.approx_top_products(m, support=0.0).collect()} == exact

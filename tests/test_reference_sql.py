@@ -79,6 +79,7 @@ CASES = [
     (operations.payment_retries, operations.PAYMENT_RETRIES_SQL),
     (operations.order_fulfilment_timeline, operations.ORDER_FULFILMENT_TIMELINE_SQL),
     (operations.payment_collection_days, operations.PAYMENT_COLLECTION_DAYS_SQL),
+    (operations.carrier_delivery_times, operations.CARRIER_DELIVERY_TIMES_SQL),
     (posting.price_sale_requests, posting.PRICE_SALE_REQUESTS_SQL),
     (posting.check_availability, posting.CHECK_AVAILABILITY_SQL),
     (posting.post_sales, posting.POST_SALES_SQL),
