@@ -188,8 +188,8 @@ def near_duplicates(
     # Copies that different tasks met have equal digests.
     copies = sets.groupBy("digest").agg(F.min("node").alias("first"))
     copies = sets.select("digest", F.col("node").alias("a")).join(copies, "digest").select("a", F.col("first").alias("b"))
-    links = stored(copies.where("a <> b"), "links")
-    groups, tried = components(links), None
+    copies = stored(copies, "copies")
+    links, groups, tried = copies.where("a <> b"), copies.toDF("node", "component"), None
     for turn in range(ROUNDS + 1):
         placed = _between_components(shared, groups)
         left = placed.toDF("gram", "a", "n_a", "at_a", "c_a", "size_a")
