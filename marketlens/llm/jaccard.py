@@ -33,6 +33,7 @@ SLOTS = 1 << 18  # counters of n-gram frequencies; a few hundred kilobytes whate
 PARTS = 64
 EARLY = 32  # similar sets share one of their rarest n-grams, and one more for every so many members
 ROUNDS = 2
+EARLIER = 8  # n-grams looked back at to see that a pair was met before
 
 
 def ngrams(text: str | None, width: int) -> np.ndarray:
@@ -117,6 +118,8 @@ def _can_reach(shared: Column, a: Column, b: Column, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose sets are similar enough."""
+    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "ends")
+    sets = sets.join(ends, "node", "left_semi")
     narrow = sets.select("node", "n", "parts")
     for side in ("a", "b"):
         pairs = pairs.join(narrow.toDF(side, f"n_{side}", f"parts_{side}"), side)
@@ -157,13 +160,31 @@ def _shared_rarest(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _between_components(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """``shared`` with each node's component and its size, for n-grams that occur in more than one component."""
+    """``shared`` with each node's component and its size, for n-grams that occur in more than one component.
+
+    Of n-grams that the same nodes hold, as those of a quoted passage do, one is enough to find their pairs.
+    """
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    placed = shared.join(groups.join(sizes, "component").select("node", "component", "size"), "node", "left").select(
-        "gram", "node", "n", "at", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
-    )
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return stored(placed.join(mixed.where("low <> high").select("gram"), "gram"), "placed")
+    placed = shared.join(groups.join(sizes, "component"), "node").select("gram", "node", "n", "at", "component", "size")
+    holders = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"holders_{i}") for i in range(2)]
+    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), *holders)
+    chosen = mixed.where("low <> high").groupBy("holders_0", "holders_1").agg(F.min("gram").alias("gram"))
+    return stored(placed.join(chosen.select("gram"), "gram"), "placed")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after joining the components that the links (a, b) connect."""
+    for side in ("a", "b"):
+        links = links.join(groups.toDF(side, f"c_{side}"), side)
+    moved = components(links.select(F.col("c_a").alias("a"), F.col("c_b").alias("b"))).toDF("component", "to")
+    joined = groups.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+    return stored(joined, "groups")
+
+
+def _with_earlier(placed: DataFrame) -> DataFrame:
+    """``placed`` with the ``EARLIER`` n-grams before each one of its node, in the order of their hashes."""
+    before = Window.partitionBy("node").orderBy("gram").rowsBetween(-EARLIER, -1)
+    return placed.withColumn("earlier", F.collect_list("gram").over(before))
 
 
 def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
@@ -187,30 +208,27 @@ def near_duplicates(
 
     # Copies that different tasks met have equal digests.
     copies = sets.groupBy("digest").agg(F.min("node").alias("first"))
-    copies = sets.select("digest", F.col("node").alias("a")).join(copies, "digest").select("a", F.col("first").alias("b"))
-    copies = stored(copies, "copies")
-    links, groups, tried = copies.where("a <> b"), copies.toDF("node", "component"), None
+    groups = stored(sets.select("digest", "node").join(copies, "digest").select("node", F.col("first").alias("component")), "copies")
+    tried = None
     for turn in range(ROUNDS + 1):
-        placed = _between_components(shared, groups)
-        left = placed.toDF("gram", "a", "n_a", "at_a", "c_a", "size_a")
-        right = placed.toDF("gram", "b", "n_b", "at_b", "c_b", "size_b")
+        placed = _with_earlier(_between_components(shared, groups))
+        names = "gram", "{}", "n_{}", "at_{}", "c_{}", "size_{}", "earlier_{}"
+        left, right = (placed.toDF(*(name.format(side) for name in names)) for side in "ab")
         if turn < ROUNDS:  # one member of each group, from its largest component
             largest = F.struct("size_b", F.xxhash64("b", F.lit(turn)))
             right = right.groupBy("gram").agg(F.max_by(F.struct("b", "n_b", "at_b", "c_b"), largest).alias("m")).select("gram", "m.*")
             pairs = left.join(right, "gram").where("c_a <> c_b")
         else:
-            pairs = left.join(right, "gram").where("c_a < c_b")
+            # A pair that shares an earlier n-gram is met there.
+            pairs = left.join(right, "gram").where("c_a < c_b AND NOT arrays_overlap(earlier_a, earlier_b)")
         pairs = _candidates(pairs, percent)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         found = stored(_verified(pairs, sets, percent), "links")
         tried = pairs if tried is None else tried.union(pairs)
         if not found.isEmpty():
-            links = links.union(found)
-            groups = components(links)
+            groups = _merged(groups, found)
 
-    reached = rows.join(groups, "node", "left").select(
-        "id", "n", F.when(F.col("n") > 0, F.coalesce("component", "node")).alias("component")
-    )
+    reached = rows.join(groups, "node", "left").select("id", "n", "component")
     smallest = reached.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
     return reached.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id")
