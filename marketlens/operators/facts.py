@@ -43,7 +43,6 @@ def order_line_totals(m: Marketplace) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("_lines"),
             F.sum("amount").alias("_amount"),
-            F.max("amount").alias("_max_amount"),
             F.sum("quantity").alias("_units"),
         )
     )

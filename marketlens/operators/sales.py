@@ -116,21 +116,17 @@ SELECT year, month, current_month_sale, lag(current_month_sale) OVER (ORDER BY y
 def best_category_by_state(m: Marketplace) -> DataFrame:
     """The best-selling category name in each customer state, ties kept (rank 1 of a rank by revenue).
 
-    Lines are reduced to one row per order and category before joining orders and customers, and the rank runs
-    over one row per state and category name, so the window's partitions stay small whatever the data size.
+    Lines meet their orders first, without a grouping that would hardly shrink them. The rank runs over one row per
+    state and category name, so the window's partitions stay small whatever the data size.
     """
-    per_order_category = (
+    per_state = (
         lines(m)
+        .join(m.orders.select("order_id", "customer_id"), "order_id")
         .join(m.products.select("product_id", "category_id"), "product_id")
-        .groupBy("order_id", "category_id")
-        .agg(F.sum("amount").alias("_amount"))
-    )
-    per_state = (
-        per_order_category.join(m.orders.select("order_id", "customer_id"), "order_id")
         .join(m.customers.select("customer_id", "state"), "customer_id")
         .join(m.category, "category_id")
         .groupBy("state", "category_name")
-        .agg(money_sum("_amount").alias("total_sales"))
+        .agg(money_sum("amount").alias("total_sales"))
     )
     rank = F.rank().over(Window.partitionBy("state").orderBy(F.col("total_sales").desc_nulls_first()))
     return per_state.withColumn("rnk", rank.cast("bigint")).where(F.col("rnk") == 1)
@@ -151,16 +147,14 @@ SELECT * FROM r WHERE rnk = 1
 @marketplace_job
 def category_monthly_revenue(m: Marketplace) -> DataFrame:
     """Revenue, units and order lines per product category and calendar month of the order, no status filter."""
-    per_order_product = lines(m).groupBy("order_id", "product_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"), F.sum("amount").alias("_amount")
-    )
     dated = m.orders.where(F.col("order_date").isNotNull()).select(
         "order_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
     )
     per_product_month = (
-        per_order_product.join(dated, "order_id")
+        lines(m)
+        .join(dated, "order_id")
         .groupBy("product_id", "year", "month")
-        .agg(F.sum("_lines").alias("_lines"), F.sum("_units").alias("_units"), F.sum("_amount").alias("_amount"))
+        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"), F.sum("amount").alias("_amount"))
     )
     return (
         per_product_month.join(m.products.select("product_id", "category_id"), "product_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import as_date, money_sum, months_before, percent_rounded
+from marketlens.functions.expressions import as_date, line_amount, money_sum, months_before, percent_rounded
 from marketlens.model import CANCELLED, COMPLETED, INPROGRESS, RETURNED, Marketplace, marketplace_job
 from marketlens.operators.facts import REPORT_DATE, order_line_totals
 
@@ -75,11 +75,13 @@ def _inactive_sellers(m: Marketplace, as_of: str, months: int, *, not_in: bool)
     if not_in:
         any_null = recent.agg(F.max(F.col("seller_id").isNull().cast("int"))).scalar()
         inactive = inactive.where(F.coalesce(any_null, F.lit(0)) == 0)
+    # Repeated lines do not change a maximum, so they need no deduplication.
+    amounts = m.raw("order_items").select("order_id", line_amount().alias("amount"))
     return (
         inactive.join(m.orders.select("order_id", "seller_id", "order_date"), "seller_id")
-        .join(order_line_totals(m).select("order_id", "_max_amount"), "order_id")
+        .join(amounts, "order_id")
         .groupBy("seller_id")
-        .agg(F.max("order_date").alias("last_sale_date"), F.max("_max_amount").alias("last_sale_amount"))
+        .agg(F.max("order_date").alias("last_sale_date"), F.max("amount").alias("last_sale_amount"))
     )
 
 
