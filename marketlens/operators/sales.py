@@ -253,3 +253,47 @@ SELECT year, month, orders,
             AS DECIMAL(38,2)) AS revenue_per_order
 FROM g
 """
+
+
+@marketplace_job
+def sales_cube(m: Marketplace) -> DataFrame:
+    """Lines, units, revenue, orders and customers for every combination of category, state and month, with subtotals.
+
+    A dimension that a row sums over is NULL and flagged (``all_categories``, ``all_states``, ``all_months``); a NULL
+    without the flag is a missing value. Lines are reduced to one row per order and category before the cube repeats
+    them for its eight groupings.
+    """
+    dated = m.orders.select("order_id", "customer_id", F.trunc("order_date", "month").alias("month"))
+    per_order = (
+        lines(m)
+        .join(dated, "order_id")
+        .join(m.products.select("product_id", "category_id"), "product_id")
+        .join(m.customers.select("customer_id", "state"), "customer_id")
+        .groupBy("category_id", "state", "month", "order_id", "customer_id")
+        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"), F.sum("amount").alias("_amount"))
+    )
+    return per_order.cube("category_id", "state", "month").agg(
+        (F.grouping("category_id") == 1).alias("all_categories"),
+        (F.grouping("state") == 1).alias("all_states"),
+        (F.grouping("month") == 1).alias("all_months"),
+        F.sum("_lines").cast("bigint").alias("line_count"),
+        F.sum("_units").cast("bigint").alias("units"),
+        money_sum("_amount").alias("revenue"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
+SALES_CUBE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders), i AS (SELECT DISTINCT * FROM order_items),
+c AS (SELECT DISTINCT * FROM customers), p AS (SELECT DISTINCT * FROM products),
+j AS (SELECT p.category_id, c.state, CAST(date_trunc('month', o.order_date) AS DATE) AS month, o.order_id,
+             o.customer_id, i.quantity, i.price_per_unit
+      FROM o JOIN c ON c.customer_id = o.customer_id JOIN i ON i.order_id = o.order_id
+      JOIN p ON p.product_id = i.product_id)
+SELECT category_id, state, month, grouping(category_id) = 1 AS all_categories, grouping(state) = 1 AS all_states,
+       grouping(month) = 1 AS all_months, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(quantity * price_per_unit) AS DECIMAL(38,2)) AS revenue, count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_id) AS customers
+FROM j GROUP BY CUBE (category_id, state, month)
+"""

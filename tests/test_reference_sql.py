@@ -48,6 +48,7 @@ CASES = [
     (sales.category_monthly_revenue, sales.CATEGORY_MONTHLY_REVENUE_SQL),
     (sales.product_revenue_by_year, sales.PRODUCT_REVENUE_BY_YEAR_SQL),
     (sales.basket_metrics, sales.BASKET_METRICS_SQL),
+    (sales.sales_cube, sales.SALES_CUBE_SQL),
     (customers.customer_order_value, customers.CUSTOMER_ORDER_VALUE_SQL),
     (customers.customers_without_orders, customers.CUSTOMERS_WITHOUT_ORDERS_SQL),
     (customers.customers_without_orders_anti, customers.CUSTOMERS_WITHOUT_ORDERS_ANTI_SQL),
