@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.model import Marketplace, marketplace_job
 from marketlens.operators.facts import lines
+from marketlens.storage import write_once
 
 LAGS = (1, 2, 3, 12)
 
@@ -57,28 +58,34 @@ def lag_features(series: DataFrame, horizon: int) -> DataFrame:
 
 @marketplace_job
 def demand_forecast(m: Marketplace, horizon: int = 3) -> DataFrame:
-    """Per product and each of the next ``horizon`` months: forecast units, beside the product's current stock."""
-    features = lag_features(monthly_units(m), horizon)
+    """Per product and each of the next ``horizon`` months: forecast units, beside the product's current stock.
+
+    The forecast is NULL where no product has sales so many months apart to learn from.
+    """
+    features = write_once(lag_features(monthly_units(m), horizon), "demand-features")
     inputs = ["units"] + [f"_lag{lag}" for lag in LAGS] + ["_moy"]
     latest = features.where(F.col("_month") == features.agg(F.max("_month")).scalar())
     stock = m.inventory.groupBy("product_id").agg(F.sum("stock").cast("bigint").alias("stock"))
     forecasts = []
     for h in range(1, horizon + 1):
-        model = Pipeline(
+        known = features.where(F.col(f"_label_{h}").isNotNull())
+        pipeline = Pipeline(
             stages=[
                 VectorAssembler(inputCols=inputs, outputCol="_features"),
                 LinearRegression(featuresCol="_features", labelCol=f"_label_{h}", predictionCol="_forecast",
                                  regParam=0.1, elasticNetParam=0.0),
             ]
-        ).fit(features.where(F.col(f"_label_{h}").isNotNull()))
+        )
+        unknown = latest.withColumn("_forecast", F.lit(None).cast("double"))
+        predicted = unknown if known.isEmpty() else pipeline.fit(known).transform(latest)
         target = F.col("_month") + h
         forecasts.append(
-            model.transform(latest).select(
+            predicted.select(
                 "product_id",
                 (F.floor(target / 12)).cast("int").alias("year"),
                 (target % 12 + 1).cast("int").alias("month"),
                 F.lit(h).alias("horizon"),
-                F.greatest(F.col("_forecast"), F.lit(0.0)).alias("forecast_units"),
+                F.when(F.col("_forecast").isNotNull(), F.greatest("_forecast", F.lit(0.0))).alias("forecast_units"),
             )
         )
     return reduce(DataFrame.unionByName, forecasts).join(stock, "product_id", "left")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.expressions import days_between
 from marketlens.model import COMPLETED, INPROGRESS, RETURNED, Marketplace, marketplace_job
 from marketlens.operators.facts import lines
+from marketlens.storage import write_once
 
 NUMERIC_FEATURES = ["_lines", "_units", "_revenue", "_discount", "_shipments", "_ship_days", "_month"]
 
@@ -96,9 +97,13 @@ def holdout_auc(m: Marketplace, seed: int = 42, test_fraction: float = 0.25) ->
 
 @marketplace_job
 def return_risk_model(m: Marketplace) -> DataFrame:
-    """Open (in-progress) orders with ``return_risk``, the model's probability that the order is returned."""
-    features = order_features(m)
-    model = train_return_model(features)
+    """Open (in-progress) orders with ``return_risk``, the model's probability that the order is returned.
+
+    Without settled orders to learn from, the risk is NULL.
+    """
+    features = write_once(order_features(m), "return-features")
     open_orders = features.where((F.col("_open") == 1) & (F.col("_returned") == 0) & (F.col("_completed") == 0))
-    scored = model.transform(open_orders)
+    if training_set(features).isEmpty():
+        return open_orders.select("order_id", F.lit(None).cast("double").alias("return_risk"))
+    scored = train_return_model(features).transform(open_orders)
     return scored.select("order_id", vector_to_array(F.col("probability"))[1].alias("return_risk"))

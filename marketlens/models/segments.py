@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.model import Marketplace, marketplace_job
 from marketlens.operators.customers import customer_rfm
 from marketlens.operators.facts import REPORT_DATE
+from marketlens.storage import write_once
 
 
 def _signed_log(c: str) -> F.Column:
@@ -25,7 +26,10 @@ def _signed_log(c: str) -> F.Column:
 
 @marketplace_job
 def customer_segments(m: Marketplace, k: int = 4, seed: int = 42, as_of: str = REPORT_DATE) -> DataFrame:
-    """One row per ordering customer: its RFM values and ``segment``, 1 for the highest mean monetary value."""
+    """One row per ordering customer: its RFM values and ``segment``, 1 for the highest mean monetary value.
+
+    With fewer than two customers, or none with a known value of some kind, all are in segment 1.
+    """
     rfm = customer_rfm(m, as_of=as_of)
     features = rfm.select(
         "customer_id",
@@ -37,6 +41,10 @@ def customer_segments(m: Marketplace, k: int = 4, seed: int = 42, as_of: str = R
         _signed_log("monetary").alias("_monetary"),
     )
     inputs = ["_recency", "_frequency", "_monetary"]
+    features = write_once(features, "segment-features")
+    known = features.agg(F.count("customer_id"), *(F.count(c) for c in inputs)).first()
+    if known[0] < 2 or 0 in known:
+        return features.select("customer_id", "recency_days", "frequency", "monetary", F.lit(1).alias("segment"))
     pipeline = Pipeline(
         stages=[
             Imputer(inputCols=inputs, outputCols=inputs, strategy="median"),

@@ -57,3 +57,14 @@ def test_forecast_follows_a_trend(spark):
         want = 10 + 2 * (35 + r.horizon)
         assert abs(r.forecast_units - want) <= 0.1 * want
         assert r.stock == 500
+
+
+def test_models_without_anything_to_learn_from(spark):
+    day = dt.date(2025, 12, 1)
+    m = marketplace(
+        spark, products=PRODUCTS, customers=[(1, "A", "B", "North")], shop_orders=[(1, day, 1, None, "Inprogress")],
+        order_items=[(1, 1, 1, 2, None)],
+    )
+    assert [(r.customer_id, r.segment) for r in customer_segments(m).collect()] == [(1, 1)]
+    assert [tuple(r) for r in return_risk_model(m).collect()] == [(1, None)]
+    assert [(r.product_id, r.forecast_units) for r in demand_forecast(m).collect()] == [(1, None)] * 3
