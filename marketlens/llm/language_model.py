@@ -3,11 +3,11 @@
 The model predicts the next of the ``SYMBOLS`` most frequent subword ids from up to ``WINDOW`` earlier ones; all other
 ids share one symbol, within which they follow their frequency in the whole training corpus. It is trained in numpy
 on a bounded sample of texts, and scores a text in overlapping windows: each token is scored once, with the overlap as
-context. A common word's probability is a mixture of the model's, over its subwords, and of its frequency, so that
-the model need not spell out from memory what can be counted.
+context. A word's probability is a mixture of the model's, over its subwords, and of its frequency, so that the model
+need not spell out from memory what can be counted.
 
 Beside it stands a word-frequency baseline over the whole training corpus. The words seen most often are counted from
-a table of fixed size that every task holds, the others by a join, so the baseline is exact at any vocabulary.
+a table of fixed size that every task holds, the others by a join, so frequencies are exact at any vocabulary.
 
 Text is taken as its words: A to Z in lower case, separated by white space, then one end token. Null and empty texts
 are the end token alone. Without training documents every token is equally likely. Rows with equal ids are scored each.
@@ -29,7 +29,7 @@ from marketlens.llm.graphs import stored
 
 SYMBOLS, WINDOW, OVERLAP, WIDTH, HIDDEN = 255, 32, 8, 32, 32
 COMMON_WORDS = 200_000
-FREQUENCY_SHARE = 0.85  # of a word's probability that comes from its frequency, if it is a common word
+FREQUENCY_SHARE = 0.85  # of a word's probability that comes from its frequency
 END_HASH = xxhash.xxh3_64_intdigest(b" ")  # no word is a space
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -299,7 +299,7 @@ def language_model_scores(
             ids, starts = zip(*(subwords.parts(w) for w in texts_words))
             places = np.cumsum([0, *map(len, ids)])
             logs = model.token_logs(list(ids))
-            rows, scores = [], []
+            rows, scores, rare, ends = [], [], [], [0]
             for own, start, place, end in zip(texts_words, starts, places, places[1:]):
                 hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64, len(own))
                 hashes = np.append(hashes, np.uint64(END_HASH)).astype(np.int64)
@@ -307,25 +307,36 @@ def language_model_scores(
                 known = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
                 spelled = np.exp(np.add.reduceat(logs[place:end], start)) * (1 - FREQUENCY_SHARE * bool(len(words)))
                 spelled[known] += FREQUENCY_SHARE * seen[at[known]] / total
-                scores.append(float(np.log10(np.maximum(spelled, 1e-300)).sum()))
-                rows.append((len(hashes), int(known.sum()), float(np.log10((seen[at[known]] + 0.1) / total).sum()), hashes[~known]))
-            tokens, known, base, rare = zip(*rows)
+                scores.append(float(np.log10(np.maximum(spelled[known], 1e-300)).sum()))
+                rare += zip(hashes[~known].tolist(), spelled[~known].tolist())
+                ends.append(len(rare))
+                rows.append((len(hashes), int(known.sum()), float(np.log10((seen[at[known]] + 0.1) / total).sum())))
+            tokens, known, base = zip(*rows)
+            hashes, spelled = zip(*rare) if rare else ((), ())
+            rare = pa.StructArray.from_arrays([pa.array(hashes, pa.int64()), pa.array(spelled, pa.float64())], ["word", "spelled"])
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(0), part.column(1), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()),
-                    pa.array(base), pa.array(scores), pa.array(rare, pa.list_(pa.int64())),
+                    pa.array(base), pa.array(scores), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare),
                 ],
                 names=["id", "held_out", "tokens", "known", "base", "score", "rare"],
             )
 
-    schema = f"id {chosen.schema[0].dataType.simpleString()}, held_out boolean, tokens long, known long, base double, score double, rare array<long>"
+    schema = (
+        f"id {chosen.schema[0].dataType.simpleString()}, held_out boolean, tokens long, known long, base double, "
+        "score double, rare array<struct<word:long,spelled:double>>"
+    )
     scored = stored(chosen.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
+    rare = scored.select("row", F.inline("rare")).join(counts.select("word", "n"), "word", "left")
+    seen = F.coalesce("n", F.lit(0))
+    mixed = F.greatest(F.col("spelled") + FREQUENCY_SHARE * seen / F.lit(total), F.lit(1e-300))
     rare = rare.groupBy("row").agg(
-        F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(total))).alias("rest")
+        F.count("n").alias("more"), F.sum(F.log10((seen + 0.1) / F.lit(total))).alias("rest"),
+        F.sum(F.log10(mixed)).alias("rest_score"),
     )
     return scored.drop("rare").join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", F.col("tokens").alias("n_tokens"),
         (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(size["tokens"]).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("rest_score", F.lit(0.0))).alias("score"),
     )

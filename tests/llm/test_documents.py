@@ -184,6 +184,20 @@ def test_language_model_scores(spark, odd):
     assert len(rows) == len(odd)
 
 
+def test_language_scores_do_not_depend_on_which_words_every_task_holds(spark, odd, monkeypatch):
+    from pyspark.sql import functions as F
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+    def scores():
+        rows = language_model.language_model_scores(documents(spark, odd), F.col("doc_id") % 5 == 0, path).collect()
+        return {r["doc_id"]: r["score"] for r in rows}
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 3)
+    assert scores() == pytest.approx(whole)
+
+
 def test_attention_gradients():
     rng = np.random.default_rng(0)
     model = language_model.AttentionModel(np.arange(1000.0))
