@@ -32,7 +32,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
-_SECRET = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]{16,128}(?![A-Za-z0-9_-])")
+_SECRET = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}+")
 
 # Score of a confirmed span without context, and the words that raise it by 0.4 when they come just before.
 _SCORES = {"email": 0.9, "ip": 0.6, "card": 0.6, "phone": 0.6, "iban": 0.8, "national_id": 0.2, "secret": 0.2}
@@ -88,6 +88,10 @@ def _is_card(text: str) -> bool:
     return 13 <= len(digits := _digits(text)) <= 19 and luhn(digits)
 
 
+def _is_secret(text: str) -> bool:
+    return re.search("[0-9]", text) is not None and re.search("[A-Za-z]", text) is not None
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     """All spans of one text as (kind, start, end, score)."""
     if not text:
@@ -100,7 +104,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
             "phone": _matches(_PHONE, lambda t: 9 <= len(_digits(t)) <= 15, text),
             "iban": _matches(_IBAN, lambda t: mod97(t.replace(" ", "")), text),
             "national_id": _matches(_NATIONAL_ID, lambda t: t[:3] not in ("000", "666") and t[0] != "9", text),
-            "secret": _matches(_SECRET, lambda t: re.search("[A-Za-z]", t) is not None, text),
+            "secret": _matches(_SECRET, _is_secret, text),
         }
     spans = []
     for kind, places in found.items():

@@ -45,8 +45,15 @@ def test_personal_data_is_found_checked_and_redacted():
     assert pii.redact(None) is None and pii.find_spans("") == []
 
 
+def test_secrets_of_any_length_are_found():
+    # Made-up keys: short, long, and with their only digit far from the start.
+    for key in ("k3y" * 6, "Ab3_" * 60, "x" * 100 + "7", "q" * 5000 + "1z"):
+        assert pii.redact(f"the secret {key}, then") == "the secret [SECRET], then"
+    assert pii.redact("the secret " + "x" * 200) == "the secret " + "x" * 200
+
+
 def test_personal_data_in_long_runs_takes_linear_time():
-    for text in ("a" * 300_000, "1" * 300_000, "a@" * 100_000, "1." * 100_000, "+1" + " " * 300_000):
+    for text in ("a" * 300_000, "a-" * 150_000 + "1", "1" * 300_000, "a@" * 100_000, "1." * 100_000, "+1" + " " * 300_000):
         pii.find_spans(text)
 
 
