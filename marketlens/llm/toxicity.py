@@ -130,7 +130,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 class ToxicityModel:
     """Scores texts between 0 and 1; ``fit_toxicity`` makes one."""
 
-    def __init__(self, texts: list[str], toxic: list[int]):
+    def __init__(self, texts: list[str], toxic: list[int], odds: float | None = None):
+        """``odds``: of toxic to ordinary documents where the texts come from, if the texts have others."""
         y = np.array(toxic, dtype=float)
         self.share, self.ratio = float(y.mean()) if len(y) else 0.0, None
         if not 0 < y.sum() < len(y):
@@ -156,6 +157,8 @@ class ToxicityModel:
                 x[i] = other.evidence(texts[i])
         self.scale = x.std(axis=0) + 1e-9
         self.weights = _logistic(x / self.scale, y)
+        if odds:
+            self.weights[-1] += log(odds) - log(y.sum() / (len(y) - y.sum()))
 
     def score(self, text: str | None) -> float:
         if self.ratio is None:
@@ -170,6 +173,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_documents`` labelled documents of each class, chosen by a hash of their id.
 
+    Scores are probabilities at the share of toxic documents among all labelled ones, whatever their share in the sample.
     Rows with a null text or a label other than 0 and 1 are left out.
     """
     spark = labelled.sparkSession
@@ -183,7 +187,8 @@ def fit_toxicity(
             texts.append(row[text_col])
             labels.append(label)
     order = sorted(range(len(texts)), key=lambda i: (labels[i], texts[i]))
-    return ToxicityModel([texts[i] for i in order], [labels[i] for i in order])
+    ordinary, toxic = rows.select(*(F.count_if(F.col(label_col) == label) for label in (0, 1))).first()
+    return ToxicityModel([texts[i] for i in order], [labels[i] for i in order], toxic / ordinary if ordinary else None)
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:

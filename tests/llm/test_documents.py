@@ -175,6 +175,14 @@ def test_classifiers_on_held_out_documents(spark, odd, scores, label):
     assert np.mean(held) > 0.95
 
 
+def test_toxicity_scores_keep_the_share_of_toxic_documents(spark):
+    rng = random.Random(6)
+    # Made-up texts that tell nothing about their label; a tenth are labelled toxic.
+    rows = [(i, words(rng, 30), int(i % 10 == 0)) for i in range(600)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), max_documents=60)
+    assert 0.03 < np.mean([model.score(words(rng, 30)) for _ in range(200)]) < 0.25
+
+
 def test_language_model_scores(spark, odd):
     from pyspark.sql import functions as F
 
