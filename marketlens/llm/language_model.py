@@ -1,10 +1,9 @@
 """Log-probabilities of texts under a small causal self-attention model over subword ids.
 
-The model predicts the next of the ``SYMBOLS`` most frequent subword ids from up to ``WINDOW`` earlier ones; all other
-ids share one symbol, within which they follow their frequency in the whole training corpus. It is trained in numpy
-on a bounded sample of texts, and scores a text in overlapping windows: each token is scored once, with the overlap as
-context. A word's probability is a mixture of the model's, over its subwords, and of its frequency, so that the model
-need not spell out from memory what can be counted.
+The model predicts each subword id from up to ``WINDOW`` earlier ones. It is trained in numpy on a bounded
+sample of texts, and scores a text in overlapping windows: each token is scored once, with the
+overlap as context. A word's probability is a mixture of the model's, over its subwords, and of its frequency, so that
+the model need not spell out from memory what can be counted.
 
 Beside it stands a word-frequency baseline over the whole training corpus. The words seen most often are counted from
 a table of fixed size that every task holds, the others by a join, so frequencies are exact at any vocabulary.
@@ -27,9 +26,10 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.graphs import stored
 
-SYMBOLS, WINDOW, OVERLAP, WIDTH, HIDDEN = 255, 32, 8, 32, 32
+FREQUENT, WINDOW, OVERLAP, WIDTH, HIDDEN = 128, 64, 16, 32, 64
+TABLES = ("embed", "within")  # weights of which a text changes only some rows
 COMMON_WORDS = 200_000
-FREQUENCY_SHARE = 0.85  # of a word's probability that comes from its frequency
+FREQUENCY_SHARE = 0.3  # of a word's probability that comes from its frequency
 END_HASH = xxhash.xxh3_64_intdigest(b" ")  # no word is a space
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -86,30 +86,49 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _log_softmax(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Of one column in each row."""
+    x -= x.max(axis=-1, keepdims=True)
+    own = x[np.arange(len(x)), chosen]
+    return own - np.log(np.exp(x, out=x) @ np.ones(x.shape[1], x.dtype))
+
+
 class AttentionModel:
-    """One layer of causal self-attention with a feed-forward layer, trained by Adam.
+    """One layer of causal self-attention with a feed-forward layer, trained by Adagrad.
 
-    Symbols 0 to ``SYMBOLS - 1`` are frequent ids, ``SYMBOLS`` any other id, and ``SYMBOLS + 1`` the start of a text.
+    Every id has its own embedding and its own output vector. The ``FREQUENT`` most frequent ids are predicted at once;
+    of the others first a class of similar frequency, and then the id within it. Classes grow as ids get rarer.
     """
 
     def __init__(self, id_counts: np.ndarray):
         """``id_counts``: how often each subword id occurs in the training corpus."""
-        frequent = np.argsort(-id_counts, kind="stable")[:SYMBOLS]
-        self.symbol = np.full(len(id_counts), SYMBOLS, np.int32)
-        self.symbol[frequent] = np.arange(SYMBOLS)
-        rest = np.where(self.symbol == SYMBOLS, id_counts + 0.1, 0.0)
-        self.within = np.where(self.symbol == SYMBOLS, np.log(np.maximum(rest / rest.sum(), 1e-300)), 0.0)
-        random = np.random.default_rng(5)
+        ids, random = len(id_counts), np.random.default_rng(5)
+        self.start = ids  # stands before the first id of a text
+        rank = np.empty(ids, np.int64)
+        rank[np.argsort(-id_counts, kind="stable")] = np.arange(ids)
+        bounds, size = [0], 64.0
+        while bounds[-1] < ids - FREQUENT:
+            bounds.append(min(ids - FREQUENT, bounds[-1] + int(size)))
+            size *= 1.1
+        self.bounds, symbols = np.array(bounds), FREQUENT + len(bounds) - 1
+        rest = np.maximum(rank - FREQUENT, 0)
+        group = np.searchsorted(self.bounds, rest, "right") - 1
+        self.symbol = np.where(rank < FREQUENT, rank, FREQUENT + group)
+        self.member = np.where(rank < FREQUENT, 0, rest - self.bounds[group])
         shapes = {
-            "embed": (SYMBOLS + 2, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH),
-            "v": (WIDTH, WIDTH), "o": (WIDTH, WIDTH), "up": (WIDTH, HIDDEN), "down": (HIDDEN, WIDTH),
-            "out": (WIDTH, SYMBOLS + 1),
+            "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "o": (WIDTH, WIDTH),
+            "up": (WIDTH, HIDDEN), "down": (HIDDEN, WIDTH), "out": (symbols, WIDTH),
         }
         self.w = {n: (random.standard_normal(s) * s[0] ** -0.5).astype(np.float32) for n, s in shapes.items()}
-        self.w["embed"] = random.standard_normal(shapes["embed"]).astype(np.float32) * np.float32(0.5)
         self.w["place"] *= np.float32(0.5)
-        share = np.bincount(self.symbol, id_counts + 0.1, SYMBOLS + 1)
+        self.w["out"] *= np.float32(0.3)
+        self.w["embed"] = random.standard_normal((ids + 1, WIDTH)).astype(np.float32) * np.float32(0.2)
+        share = np.bincount(self.symbol, id_counts + 0.1, symbols) + 1e-9
         self.w["bias"] = np.log(share / share.sum()).astype(np.float32)
+        # Within a class, ids follow their frequency until more is learned; the last column is the constant.
+        self.w["within"] = np.zeros((bounds[-1], WIDTH + 1), np.float32)
+        self.w["within"][rest[rank >= FREQUENT], -1] = np.log(id_counts[rank >= FREQUENT] + 0.1)
+        self.squares = {n: np.zeros((len(v), 1) if n in TABLES else v.shape, np.float32) for n, v in self.w.items()}
         self.mask = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
     def _forward(self, before: np.ndarray) -> dict[str, np.ndarray]:
@@ -126,14 +145,37 @@ class AttentionModel:
         a["y"] = a["h"] + a["up"] @ w["down"]
         return a
 
-    def _gradients(self, before: np.ndarray, after: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
+    def _classes(self, ids: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The classes of the less frequent ones of ``ids``: their rows of "within", and the places of their ids."""
+        symbols = self.symbol[ids]
+        rest = np.flatnonzero(symbols >= FREQUENT)
+        rest = rest[np.argsort(symbols[rest], kind="stable")]
+        if len(rest):
+            for at in np.split(rest, np.flatnonzero(np.diff(symbols[rest])) + 1):
+                c = symbols[at[0]] - FREQUENT
+                yield slice(self.bounds[c], self.bounds[c + 1]), at
+
+    def _gradients(self, before: np.ndarray, after: np.ndarray, weight: np.ndarray) -> list[tuple]:
+        """Of the mean loss over windows: names of weights, the rows that have a gradient, and the gradients."""
         w, a = self.w, self._forward(before)
         flat = lambda m: m.reshape(-1, m.shape[-1])
-        p = _softmax(a["y"] @ w["out"] + w["bias"])
-        np.put_along_axis(p, after[..., None], np.take_along_axis(p, after[..., None], 2) - 1, 2)
-        p *= (weight / max(1, weight.sum()))[..., None].astype(np.float32)
-        g = {"out": flat(a["y"]).T @ flat(p), "bias": flat(p).sum(0)}
-        dy = p @ w["out"].T
+        used = np.flatnonzero(weight)
+        y, ids = flat(a["y"])[used], after.ravel()[used]
+        share = y.dtype.type(1 / max(1, len(used)))
+        p = _softmax(y @ w["out"].T + w["bias"])
+        p[np.arange(len(ids)), self.symbol[ids]] -= 1
+        p *= share
+        g = {"out": p.T @ y, "bias": p.sum(0)}
+        dused, found = p @ w["out"], []
+        for c, at in self._classes(ids):
+            own = w["within"][c]
+            p = _softmax(y[at] @ own[:, :-1].T + own[:, -1])
+            p[np.arange(len(at)), self.member[ids[at]]] -= 1
+            p *= share
+            dused[at] += p @ own[:, :-1]
+            found.append(("within", c, np.column_stack([p.T @ y[at], p.sum(0)])))
+        dy = np.zeros_like(a["y"])
+        flat(dy)[used] = dused
         g["down"] = flat(a["up"]).T @ flat(dy)
         dup = dy @ w["down"].T * (a["up"] > 0)
         g["up"] = flat(a["h"]).T @ flat(dup)
@@ -146,12 +188,14 @@ class AttentionModel:
         dq, dk, dv = ds @ a["k"] * scale, ds.transpose(0, 2, 1) @ a["q"], a["a"].transpose(0, 2, 1) @ dmixed
         dx = dh + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
         g |= {n: flat(a["x"]).T @ flat(d) for n, d in (("q", dq), ("k", dk), ("v", dv))}
-        g["place"], g["embed"] = dx.sum(0), np.zeros_like(w["embed"])
-        np.add.at(g["embed"], before, dx)
-        return g
+        g["place"] = dx.sum(0)
+        found += [(n, slice(None), v) for n, v in g.items()]
+        order = np.argsort(before, axis=None, kind="stable")
+        rows, first = np.unique(before.ravel()[order], return_index=True)
+        return [*found, ("embed", rows, np.add.reduceat(flat(dx)[order], first))]
 
     def windows(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Windows over texts of ids: symbols before, places of their tokens in all texts joined, whether to score."""
+        """Windows over texts of ids: the ids before, places of their tokens in all texts joined, whether to score."""
         starts, ends = [], []
         base = 0
         for ids in texts:
@@ -162,43 +206,37 @@ class AttentionModel:
         starts, ends = np.concatenate(starts), np.concatenate(ends)
         places = starts[:, :1] + np.arange(WINDOW)
         scored = (places < ends[:, None]) & (np.arange(WINDOW) >= starts[:, 1:])
-        symbols = self.symbol[np.concatenate(texts)]
-        before = np.concatenate([[SYMBOLS + 1], symbols[:-1]])
-        before[np.cumsum([0, *map(len, texts[:-1])])] = SYMBOLS + 1
+        before = np.concatenate([[self.start], np.concatenate(texts)[:-1].astype(np.int64)])
+        before[np.cumsum([0, *map(len, texts[:-1])])] = self.start
         places = np.minimum(places, base - 1)
         return before[places], places, scored
 
-    def train(self, texts: list[np.ndarray], steps: int = 600, batch: int = 64, rate: float = 4e-3) -> None:
-        if not texts:
-            return
+    def train(self, texts: list[np.ndarray], batch: int = 32, rate: float = 0.02, table_rate: float = 1.5) -> None:
+        """One pass over all windows of the texts, in random order."""
         before, places, scored = self.windows(texts)
-        after = self.symbol[np.concatenate(texts)].astype(np.int64)[places]
-        random = np.random.default_rng(6)
-        mean = {n: np.zeros_like(v) for n, v in self.w.items()}
-        square = {n: np.zeros_like(v) for n, v in self.w.items()}
-        for step in range(1, steps + 1):
-            rows = random.integers(0, len(before), batch)
-            now = np.float32(rate * min(1, step / 50) * (1 - step / (steps + 1)) ** 0.5)
-            for n, g in self._gradients(before[rows], after[rows], scored[rows]).items():
-                mean[n] += np.float32(0.1) * (g - mean[n])
-                square[n] += np.float32(0.01) * (g * g - square[n])
-                fixed = np.float32(1 - 0.9**step), np.float32(1 - 0.99**step)
-                self.w[n] -= now * (mean[n] / fixed[0]) / (np.sqrt(square[n] / fixed[1]) + np.float32(1e-8))
+        after = np.concatenate(texts).astype(np.int64)[places]
+        order = np.random.default_rng(len(before)).permutation(len(before))
+        for first in range(0, len(order), batch):
+            rows = order[first : first + batch]
+            for n, at, g in self._gradients(before[rows], after[rows], scored[rows]):
+                # An embedding has one rate, and so has a class, so that its rare ids do not move faster than the others.
+                square = (g * g).sum(1, keepdims=True) if n == "embed" else (g * g).sum() if n == "within" else g * g
+                self.squares[n][at] += square
+                step = np.float32(table_rate if n in TABLES else rate)
+                self.w[n][at] -= step * g / (np.sqrt(self.squares[n][at]) + np.float32(1e-10))
 
     def token_logs(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of every token of all texts of ids, joined."""
         ids = np.concatenate(texts)
         before, places, scored = self.windows(texts)
-        after, found = self.symbol[ids], self.within[ids]
+        found = np.empty(len(ids))
         for i in range(0, len(before), 64):
-            y = self._forward(before[i : i + 64])["y"]
             wanted = scored[i : i + 64]
-            at = places[i : i + 64][wanted]
-            logits = y[wanted] @ self.w["out"]
-            logits += self.w["bias"]
-            np.minimum(logits, 80, out=logits)
-            own = logits[np.arange(len(at)), after[at]]
-            found[at] += own - np.log(np.exp(logits, out=logits) @ np.ones(SYMBOLS + 1, np.float32))
+            y, at = self._forward(before[i : i + 64])["y"][wanted], places[i : i + 64][wanted]
+            found[at] = _log_softmax(y @ self.w["out"].T + self.w["bias"], self.symbol[ids[at]])
+            for c, own in self._classes(ids[at]):
+                within = self.w["within"][c]
+                found[at[own]] += _log_softmax(y[own] @ within[:, :-1].T + within[:, -1], self.member[ids[at[own]]])
         return found
 
 

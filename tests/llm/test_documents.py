@@ -217,23 +217,34 @@ def test_attention_gradients():
     rng = np.random.default_rng(0)
     model = language_model.AttentionModel(np.arange(1000.0))
     model.w = {n: v.astype(float) for n, v in model.w.items()}
-    before, after = rng.integers(0, 257, (2, language_model.WINDOW)), rng.integers(0, 256, (2, language_model.WINDOW))
-    gradients = model._gradients(before, after, np.ones(before.shape))
-
-    def loss():
-        logits = model._forward(before)["y"] @ model.w["out"] + model.w["bias"]
-        logits -= np.log(np.exp(logits).sum(axis=-1, keepdims=True))
-        return -np.take_along_axis(logits, after[..., None], 2).mean()
-
+    text = rng.integers(0, 1000, language_model.WINDOW)
+    before, places, scored = model.windows([text])
+    gradients = model._gradients(before[:1], text[places[:1]], scored[:1])
+    rare = next(i for i in text if model.symbol[i] >= language_model.FREQUENT)
+    row = model.bounds[model.symbol[rare] - language_model.FREQUENT] + model.member[rare]
     for name, values in model.w.items():
-        at = (int(before[0, 0]), 3) if name == "embed" else tuple(rng.integers(0, s) for s in values.shape)
+        whole = np.zeros(values.shape)
+        for _, rows, found in (g for g in gradients if g[0] == name):
+            whole[rows] = found
+        at = {"embed": (int(text[0]), 3), "within": (row, 3)}.get(name) or tuple(rng.integers(0, s) for s in values.shape)
         values[at] += 1e-4
-        up = loss()
+        up = -model.token_logs([text]).mean()
         values[at] -= 2e-4
-        assert gradients[name][at] == pytest.approx((up - loss()) / 2e-4, rel=1e-3, abs=1e-7)
+        assert whole[at] == pytest.approx((up + model.token_logs([text]).mean()) / 2e-4, rel=1e-3, abs=1e-7)
         values[at] += 1e-4
 
 
+def test_attention_tells_rare_ids_apart():
+    # Made-up ids, all equally frequent: each one below 500 is always followed by the one 500 above it.
+    rng = np.random.default_rng(1)
+    texts = [np.column_stack([a, a + 500]).ravel() for a in rng.integers(0, 500, (600, 32))]
+    model = language_model.AttentionModel(np.bincount(np.concatenate(texts), minlength=1000).astype(float))
+    for _ in range(8):
+        model.train(texts)
+    logs = model.token_logs(texts[:50]).reshape(-1, 2)
+    assert logs[:, 1].mean() > -1 > -5 > logs[:, 0].mean()
+
+
 def test_empty_tables(spark):
     from pyspark.sql import functions as F
 
