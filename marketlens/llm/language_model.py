@@ -1,9 +1,9 @@
 """Log-probabilities of texts under a small causal self-attention model over subword ids.
 
-The model predicts each subword id from up to ``WINDOW`` earlier ones. It is trained in numpy on a bounded
-sample of texts, and scores a text in overlapping windows: each token is scored once, with the
+The model predicts each subword id from up to ``WINDOW`` earlier ones. It is trained in numpy on all training texts,
+by tasks whose results are averaged, and scores a text in overlapping windows: each token is scored once, with the
 overlap as context. A word's probability is a mixture of the model's, over its subwords, and of its frequency, so that
-the model need not spell out from memory what can be counted.
+the model need not spell out from memory what can be counted. Weights depend slightly on how the texts are partitioned.
 
 Beside it stands a word-frequency baseline over the whole training corpus. The words seen most often are counted from
 a table of fixed size that every task holds, the others by a join, so frequencies are exact at any vocabulary.
@@ -17,6 +17,9 @@ from __future__ import annotations
 import base64
 from collections import Counter
 from collections.abc import Iterator
+from copy import copy
+from itertools import chain
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -225,6 +228,30 @@ class AttentionModel:
                 step = np.float32(table_rate if n in TABLES else rate)
                 self.w[n][at] -= step * g / (np.sqrt(self.squares[n][at]) + np.float32(1e-10))
 
+    def changes(self, texts: Iterator[np.ndarray], passes: int = 1, together: int = 300_000) -> dict[str, tuple]:
+        """What training on the texts adds to weights and squares, and which rows it changes; the model stays as it is."""
+        own, part, size = copy(self), [], 0
+        own.w, own.squares = ({n: v.copy() for n, v in held.items()} for held in (self.w, self.squares))
+        for ids in chain(texts, [None]):
+            if ids is not None:
+                part.append(ids)
+                size += len(ids)
+            if part and (ids is None or size >= together):
+                for _ in range(passes):
+                    own.train(part)
+                part, size = [], 0
+        found = {}
+        for n, v in own.w.items():
+            squares = own.squares[n] - self.squares[n]
+            found[n] = (squares != 0).astype(np.float32) if n in TABLES else np.float32(1), v - self.w[n], squares
+        return found
+
+    def take(self, changes: dict[str, tuple]) -> None:
+        """Add the sums of several ``changes``, each row's divided by how many changed it."""
+        for n, (times, weights, squares) in changes.items():
+            self.w[n] += weights / np.maximum(times, 1)
+            self.squares[n] += squares / np.maximum(times, 1)
+
     def token_logs(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of every token of all texts of ids, joined."""
         ids = np.concatenate(texts)
@@ -240,6 +267,10 @@ class AttentionModel:
         return found
 
 
+def _sum(a: dict[str, tuple], b: dict[str, tuple]) -> dict[str, tuple]:
+    return {n: tuple(x + y for x, y in zip(a[n], b[n])) for n in a} if a and b else a or b
+
+
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
     """Slices of the batches with the words of their last column."""
     for batch in batches:
@@ -295,18 +326,37 @@ def subword_counts(words: DataFrame, ranks_path: str) -> np.ndarray:
 
 def fit_language_model(
     training: DataFrame, words: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
-    max_documents: int = 2000,
+    first_tokens: int = 1_000_000, least_tokens: int = 4_000_000,
 ) -> AttentionModel:
-    """A model with the subword frequencies of all training documents, whose ``word_counts`` are ``words``.
+    """A model trained on all training documents, whose ``word_counts`` are ``words``.
 
-    Its attention weights are learned from at most ``max_documents`` of them, chosen by a hash of their id.
+    Documents are dealt by a hash to rounds, the first of about ``first_tokens`` subwords and each next one twice as
+    large. In a round every task trains on its own documents, then the tasks' changes are averaged. Corpora of less
+    than ``least_tokens`` are learned from several times, up to eight.
     """
-    model = AttentionModel(subword_counts(words, ranks_path))
-    chosen = training.select(F.xxhash64(id_col).alias("h")).distinct().orderBy("h").limit(max_documents).agg(F.max("h")).first()[0]
-    if chosen is None:
+    id_counts = subword_counts(words, ranks_path)
+    model, tokens = AttentionModel(id_counts), float(id_counts.sum())
+    if not tokens:
         return model
-    sample = training.where(F.xxhash64(id_col) <= chosen).select(text_col).toLocalIterator()
-    model.train(sorted((subword_ids(ranks_path).text(split_words(r[0])) for r in sample), key=lambda t: t.tobytes()))
+    context = training.sparkSession.sparkContext
+    rounds, passes = max(1, ceil(log2(tokens / first_tokens + 1))), min(8, ceil(least_tokens / tokens))
+    at = F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 40)) / float(1 << 40)
+    for turn in range(rounds):
+        low, high = ((2**n - 1) / (2**rounds - 1) for n in (turn, turn + 1))
+        tasks = max(1, round(tokens * (high - low) / first_tokens * 2))
+        texts = training.where((at >= low) & (at < high)).select(text_col).coalesce(tasks).rdd
+        shared = context.broadcast(model)
+
+        def learn(rows: Iterator, shared=shared) -> Iterator[dict[str, tuple]]:
+            first = next(rows, None)
+            if first is not None:
+                subwords = subword_ids(ranks_path)
+                yield shared.value.changes((subwords.text(split_words(r[0])) for r in chain([first], rows)), passes)
+
+        # About eight sums at most reach the driver.
+        depth = max(2, ceil(log2(texts.getNumPartitions() + 1) / 3))
+        model.take(texts.mapPartitions(learn).treeAggregate({}, _sum, _sum, depth))
+        shared.unpersist()
     return model
 
 

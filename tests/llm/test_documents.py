@@ -245,6 +245,17 @@ def test_attention_tells_rare_ids_apart():
     assert logs[:, 1].mean() > -1 > -5 > logs[:, 0].mean()
 
 
+def test_attention_learns_from_every_training_document(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rng = random.Random(7)
+    texts = documents(spark, [words(rng, 5) for _ in range(2500)]).repartition(3)
+    counts = language_model.word_counts(texts.select("text"))
+    model = language_model.fit_language_model(texts, counts, path, first_tokens=5000, least_tokens=1)
+    seen = np.flatnonzero(language_model.subword_counts(counts, path)[:-1])
+    last = {language_model.subword_ids(path).text(language_model.split_words(r["text"]))[-2] for r in texts.collect()}
+    assert len(seen) > 100 and (model.squares["embed"][sorted(last)] > 0).all()
+
+
 def test_empty_tables(spark):
     from pyspark.sql import functions as F
 
