@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import contamination, jaccard, language_model, neighbours, packing, pii, quality, sharding, toxicity
+from marketlens.llm import contamination, jaccard, language_model, neighbours, packing, pii, quality, sharding, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,17 @@ def score_language(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return language_model.language_model_scores(_table(spark, folder, "documents"), held_out, path)
+
+
+# Host, start of the path and verdict.
+URL_RULES = [
+    ("net", "/", url_filter.BLOCK),
+    ("example.net", "/en/", url_filter.ALLOW),
+    ("example.com", "/de/", url_filter.BLOCK),
+    ("org", "/fr/", url_filter.ALLOW),
+]
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is taken, by ``URL_RULES`` or else by a model of the urls that these decide."""
+    return url_filter.filter_urls(_table(spark, folder, "pages"), URL_RULES)
