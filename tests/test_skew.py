@@ -20,7 +20,7 @@ from oracle import assert_same_rows, duck
 def skewed(spark, data_root, tmp_path_factory):
     source = f"{data_root}/sf0.01"
     target = tmp_path_factory.mktemp("skewed")
-    tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in ALL_TABLES}
+    tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in (*ALL_TABLES, "deliveries")}
     lines = tables["order_items"]
     tables["order_items"] = pa.concat_tables([lines] + [lines.slice(0, 1)] * (lines.num_rows // 2))
     orders = tables["shop_orders"]
@@ -58,4 +58,4 @@ def test_reports_on_skewed_tables(skewed, query, sql):
 
 def test_posting_a_hot_product_in_chunks(skewed):
     m, con = skewed
-    assert_same_rows(posting.post_sales(m, hot_requests=20, chunk_span=16), con, posting.POST_SALES_SQL)
+    assert_same_rows(posting.post_sales(m, span_requests=20), con, posting.POST_SALES_SQL)
