@@ -6,9 +6,12 @@ folder already set on the context). A local-mode session without one uses a fold
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +37,42 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class StoredRuns:
+    """Tables that a numbered series of runs adds to, below one folder.
+
+    Every run writes to a folder of its own, and a one-row table, written last, makes it the current run of its number. A
+    run that stopped half-way is thus never seen, one that is repeated replaces the earlier one, and what was read before
+    stays readable. Nothing is ever overwritten or deleted. One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def new_folder(self) -> str:
+        return f"{self.root}/runs/{uuid.uuid4().hex}"
+
+    def commit(self, number: int, folder: str) -> None:
+        row = [(number, folder.rsplit("/", 1)[1], time.time_ns())]
+        self.spark.createDataFrame(row, "number long, run string, at long").coalesce(1).write.mode("append").parquet(f"{self.root}/current")
+
+    def folders(self, below: int | None = None) -> dict[int, str]:
+        """The current run's folder for each number, in ascending order."""
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/current")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return {}
+            raise
+        last = rows.groupBy("number").agg(F.max_by("run", "at").alias("run")).orderBy("number")
+        return {r.number: f"{self.root}/runs/{r.run}" for r in last.collect() if below is None or r.number < below}
+
+    def read(self, table: str, below: int | None = None) -> DataFrame:
+        """One table of all current runs."""
+        return self.spark.read.parquet(*(f"{folder}/{table}" for folder in self.folders(below).values()))
+
+    def latest(self, table: str, below: int | None = None) -> DataFrame:
+        """One table of the current run with the highest number."""
+        return self.spark.read.parquet(f"{list(self.folders(below).values())[-1]}/{table}")

@@ -1,8 +1,8 @@
 """Taking in the sale-request feed as a stream: redelivered requests dropped, late arrivals flagged.
 
-A request is late when it was made (``requested_at``) before some request with a lower ``seq``. Spark's stateful
-``dropDuplicates`` on ``seq`` drops redeliveries across micro-batches and restarts. Lateness needs the largest
-``requested_at`` among lower seqs: the stream carries it across micro-batches in a small per-batch table, and
+A request is late when it was made (``requested_at``) before some request with a lower ``seq``. Redeliveries are found
+among the ``seq`` values taken in before, of which a micro-batch reads only the ranges it touches. Lateness needs the
+largest ``requested_at`` among lower seqs: the stream carries it across micro-batches in a small per-batch table, and
 inside a batch it is a running maximum computed per seq bucket plus a prefix over bucket maxima, so no window
 ever holds more than one bucket of requests.
 """
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.model import SCHEMAS
-from marketlens.storage import fresh_dir
+from marketlens.storage import StoredRuns, fresh_dir
 from marketlens.streaming.posting import feed_path
+from marketlens.streaming.used_ids import UsedIds
 
 INTAKE_COLUMNS = SCHEMAS["sale_requests"].fieldNames()
 SEQ_BUCKET = 1 << 16
@@ -45,48 +46,41 @@ def late_flags(requests: DataFrame, carried: Column | None = None, bucket: int =
     )
 
 
-def _write_batch(spark: SparkSession, root: str, requests: DataFrame, batch_id: int) -> None:
-    marks = spark.read.option("basePath", f"{root}/marks").parquet(f"{root}/marks").where(F.col("batch") < batch_id)
-    carried = marks.agg(F.max("latest")).scalar()
-    rows = requests.select(*INTAKE_COLUMNS).distinct()
-    rows = rows.join(
-        spark.read.option("basePath", f"{root}/intake").parquet(f"{root}/intake").where(F.col("batch") < batch_id)
-        .select("seq"),
-        "seq",
-        "left_anti",
-    )
-    late_flags(rows, carried).write.mode("overwrite").parquet(f"{root}/intake/batch={batch_id}")
-    written = spark.read.parquet(f"{root}/intake/batch={batch_id}")
-    written.agg(F.max("requested_at").alias("latest")).write.mode("overwrite").parquet(f"{root}/marks/batch={batch_id}")
+def _write_batch(runs: StoredRuns, seen: UsedIds, requests: DataFrame, batch_id: int) -> None:
+    folder = runs.new_folder()
+    requests.select(*INTAKE_COLUMNS).distinct().write.parquet(f"{folder}/requests")
+    rows = runs.spark.read.parquet(f"{folder}/requests")
+    rows = rows.join(seen.among(rows.select("seq"), batch_id), "seq", "left_anti")
+    late_flags(rows, runs.read("latest", below=batch_id).agg(F.max("latest")).scalar()).write.parquet(f"{folder}/intake")
+    written = runs.spark.read.parquet(f"{folder}/intake")
+    written.agg(F.max("requested_at").alias("latest")).write.parquet(f"{folder}/latest")
+    seen.add(written.select("seq"), batch_id)
+    runs.commit(batch_id, folder)
 
 
 def start_intake_stream(
     spark: SparkSession, requests: str, root: str, *, files_per_trigger: int = 1, available_now: bool = True
 ):
-    """Start taking in request files at ``requests`` into ``{root}/intake``; checkpointed in ``{root}/_checkpoint``."""
-    root = root.rstrip("/")
-    schema = SCHEMAS["sale_requests"]
-    empty = spark.createDataFrame([], schema).withColumn("is_late", F.lit(False))
-    empty.write.mode("overwrite").parquet(f"{root}/intake/batch=-1")
-    empty.agg(F.max("requested_at").alias("latest")).where(F.lit(False)).write.mode("overwrite").parquet(
-        f"{root}/marks/batch=-1"
-    )
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(requests)
-        .dropDuplicates(["seq"])
-    )
-    writer = stream.writeStream.foreachBatch(lambda df, batch_id: _write_batch(spark, root, df, batch_id)).option(
-        "checkpointLocation", f"{root}/_checkpoint"
+    """Start taking in request files at ``requests`` below ``root``; checkpointed in ``{root}/_checkpoint``."""
+    runs = StoredRuns(spark, root)
+    seen = UsedIds(spark, f"{runs.root}/seq")
+    if not runs.folders():
+        folder = runs.new_folder()
+        empty = spark.createDataFrame([], SCHEMAS["sale_requests"]).withColumn("is_late", F.lit(False))
+        empty.write.parquet(f"{folder}/intake")
+        empty.select(F.col("requested_at").alias("latest")).write.parquet(f"{folder}/latest")
+        seen.add(empty.select("seq"), -1)
+        runs.commit(-1, folder)
+    stream = spark.readStream.schema(SCHEMAS["sale_requests"]).option("maxFilesPerTrigger", files_per_trigger).parquet(requests)
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: _write_batch(runs, seen, df, batch_id)).option(
+        "checkpointLocation", f"{runs.root}/_checkpoint"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_intake(spark: SparkSession, root: str) -> DataFrame:
-    root = root.rstrip("/")
-    return spark.read.option("basePath", f"{root}/intake").parquet(f"{root}/intake").drop("batch")
+    return StoredRuns(spark, root).read("intake")
 
 
 def sale_request_intake_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,13 +3,11 @@
 Lines are deduplicated on ``order_item_id`` by Spark's state store (so a redelivered line counts once, also across
 restarts) and each micro-batch is added to the daily table in ``foreachBatch``:
 
-* The static side, the distinct dated order rows, is stored once when the stream starts, sorted by ``order_id``.
-  A micro-batch reads it filtered to the batch's own order-id range, given as literals, so Parquet skips every row
-  group outside that range; new lines mostly belong to recent orders, so a batch reads a thin slice of the orders
-  instead of shuffling all of them.
-* ``daily/batch=N`` is the complete daily table after batch N (one row per day): the table of the latest earlier
-  batch plus this batch's per-day sums. A replayed batch is recomputed from the same inputs and rewrites the same
-  rows, and Spark's checkpoint records which batches are complete.
+* The static side, the distinct dated order rows, is stored once when the stream starts, in folders by range of
+  ``order_id``. A micro-batch reads only the folders that its own lines touch; new lines mostly belong to recent orders,
+  and one late line adds no more than its own folder.
+* Each micro-batch stores the complete daily table after it (one row per day): that of the latest earlier one plus its
+  own per-day sums. A replayed batch is computed from the same inputs and replaces its earlier run.
 """
 
 from __future__ import annotations
@@ -20,8 +18,9 @@ from pyspark.sql import types as T
 
 from marketlens.functions.expressions import line_amount, money_sum
 from marketlens.model import SCHEMAS, Marketplace
-from marketlens.storage import fresh_dir
+from marketlens.storage import StoredRuns, fresh_dir
 from marketlens.streaming.posting import feed_path
+from marketlens.streaming.used_ids import read_touched, store_by_range
 
 _DAILY_SCHEMA = T.StructType(
     [
@@ -32,33 +31,28 @@ _DAILY_SCHEMA = T.StructType(
 )
 
 
-def read_daily(spark: SparkSession, root: str, below: int | None = None) -> DataFrame:
-    """The daily table after the latest batch (or the latest batch below ``below``)."""
-    root = root.rstrip("/")
-    versions = spark.read.option("basePath", f"{root}/daily").parquet(f"{root}/daily")
-    if below is not None:
-        versions = versions.where(F.col("batch") < below)
-    last = versions.agg(F.max("batch")).scalar()
-    return versions.where(F.col("batch") == last).drop("batch")
+def read_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily table after the latest batch."""
+    return StoredRuns(spark, root).latest("daily")
 
 
-def _add_batch(spark: SparkSession, root: str, lines: DataFrame, batch_id: int) -> None:
+def _add_batch(runs: StoredRuns, orders: str, lines: DataFrame, batch_id: int) -> None:
+    folder = runs.new_folder()
     priced = lines.where(F.col("order_id").isNotNull()).select("order_id", line_amount().alias("amount"))
-    lo, hi = priced.agg(F.min("order_id"), F.max("order_id")).first()
-    previous = read_daily(spark, root, below=batch_id)
-    if lo is None:
-        current = previous
-    else:
-        orders = spark.read.parquet(f"{root}/orders").where(F.col("order_id").between(F.lit(lo), F.lit(hi)))
-        added = priced.join(orders, "order_id").groupBy("order_date").agg(
-            F.count(F.lit(1)).alias("line_count"), money_sum("amount").alias("revenue")
-        )
-        current = (
-            previous.unionByName(added)
-            .groupBy("order_date")
-            .agg(F.sum("line_count").cast("bigint").alias("line_count"), money_sum("revenue").alias("revenue"))
-        )
-    current.write.mode("overwrite").parquet(f"{root}/daily/batch={batch_id}")
+    priced.write.parquet(f"{folder}/lines")
+    priced = runs.spark.read.parquet(f"{folder}/lines")
+    dated = read_touched(priced.select("order_id"), orders, "order_id long, order_date date")
+    added = priced.join(dated, "order_id").groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("line_count"), money_sum("amount").alias("revenue")
+    )
+    current = (
+        runs.latest("daily", below=batch_id)
+        .unionByName(added)
+        .groupBy("order_date")
+        .agg(F.sum("line_count").cast("bigint").alias("line_count"), money_sum("revenue").alias("revenue"))
+    )
+    current.write.parquet(f"{folder}/daily")
+    runs.commit(batch_id, folder)
 
 
 def start_daily_revenue_stream(
@@ -70,19 +64,23 @@ def start_daily_revenue_stream(
     files_per_trigger: int = 1,
     available_now: bool = True,
 ):
-    """Start summing the order-line files at ``lines`` per order day into ``{root}/daily``."""
-    root = root.rstrip("/")
-    orders = Marketplace.read(spark, tables).orders.where(F.col("order_date").isNotNull())
-    orders.select("order_id", "order_date").orderBy("order_id").write.mode("overwrite").parquet(f"{root}/orders")
-    spark.createDataFrame([], _DAILY_SCHEMA).write.mode("overwrite").parquet(f"{root}/daily/batch=-1")
+    """Start summing the order-line files at ``lines`` per order day, in ``StoredRuns`` at ``root``."""
+    runs = StoredRuns(spark, root)
+    folder = runs.new_folder()
+    orders = Marketplace.read(spark, tables).orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
+    nothing = spark.createDataFrame([(None, None)], orders.schema)
+    store_by_range(orders.union(nothing), "order_id", f"{folder}/orders")
+    if not runs.folders():
+        spark.createDataFrame([], _DAILY_SCHEMA).write.parquet(f"{folder}/daily")
+        runs.commit(-1, folder)
     stream = (
         spark.readStream.schema(SCHEMAS["order_items"])
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(lines)
         .dropDuplicates(["order_item_id"])
     )
-    writer = stream.writeStream.foreachBatch(lambda df, batch_id: _add_batch(spark, root, df, batch_id)).option(
-        "checkpointLocation", f"{root}/_checkpoint"
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: _add_batch(runs, f"{folder}/orders", df, batch_id)).option(
+        "checkpointLocation", f"{runs.root}/_checkpoint"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

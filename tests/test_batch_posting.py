@@ -16,12 +16,15 @@ def test_stored_results_survive_reruns_and_stops(spark, data_root, tmp_path):
     want = [posting.post_sales(m), posting.append_sale_orders(m), posting.append_sale_items(m), posting.deduct_inventory(m)]
     want = [rows(df) for df in want]
     jobs = [post.store_sales, post.store_sale_orders, post.store_sale_items, post.store_inventory]
-    assert [rows(job(spark, source, target)) for job in jobs] == want
-    # A run that stopped after its first write leaves the decisions of the seed only.
+    results = [job(spark, source, target) for job in jobs]
+    # A run that stopped half-way has written a table, but is never seen.
     ledger = post.SalesLedger(spark, target)
-    ledger.read("orders").limit(1).write.mode("overwrite").parquet(str(tmp_path / "part"))
-    spark.read.parquet(str(tmp_path / "part")).write.mode("overwrite").parquet(f"{target}/orders/batch=0")
-    assert [rows(job(spark, source, target)) for job in jobs] == want
+    m.orders.write.parquet(f"{ledger.new_folder()}/orders")
+    # All results can still be read after the last run, and a ledger of one run has the same.
+    assert [rows(df) for df in results] == want
+    assert [rows(job(spark, source)) for job in jobs[:2]] == want[:2]
+    assert rows(ledger.read("orders")) == sorted(rows(m.orders) + want[1])
+    assert ledger.read("items").count() == m.items.count() + len(want[2])
 
 
 def test_equal_margins_share_a_rank(spark):

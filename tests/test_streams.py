@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.model import Marketplace
 from marketlens.operators import posting
-from marketlens.streaming import intake, revenue
+from marketlens.streaming import intake, revenue, used_ids
 from marketlens.streaming.posting import SalesLedger, low_stock_alert_stream, start_posting_stream
 from oracle import assert_same_rows, duck
 
@@ -44,11 +44,10 @@ def test_posting_stream_survives_restart(spark, tables, tmp_path):
         os.link(rest, landing / os.path.basename(rest))
     start_posting_stream(spark, tables, str(landing), ledger_root).awaitTermination()
     ledger = SalesLedger(spark, ledger_root)
-    batches = ledger.spark.read.parquet(f"{ledger_root}/decisions").select("batch").distinct().count()
-    assert batches == 5  # one per file; the seed batch holds no rows
+    assert list(ledger.folders()) == [-1, 0, 1, 2, 3, 4]  # what was there before, then one per file
     assert_same_rows(ledger.decisions(), duck(tables), posting.POST_SALES_SQL)
     want = posting.deduct_inventory(Marketplace.read(spark, tables))
-    assert sorted(ledger.latest_inventory().collect()) == sorted(want.collect())
+    assert sorted(ledger.latest("inventory").collect()) == sorted(want.collect())
 
 
 def test_replayed_batch_posts_nothing_twice(spark, tables, tmp_path):
@@ -66,6 +65,24 @@ def test_replayed_batch_posts_nothing_twice(spark, tables, tmp_path):
     assert ledger.decisions().count() == requests.select("seq").distinct().count()
 
 
+def test_a_batch_reads_only_the_id_ranges_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(used_ids, "RANGE", 100)
+    used = used_ids.UsedIds(spark, str(tmp_path / "ids"))
+
+    def ids(*values):
+        return spark.createDataFrame([(v,) for v in values], "order_id long")
+
+    used.add(ids(), -1)
+    used.add(ids(5, 7, 250, 951, None), 0)
+    used.add(ids(8), 1)
+    # Damaged on purpose: reading these files would fail.
+    for part in (tmp_path / "ids" / "range=9").glob("*.parquet"):
+        part.write_bytes(b"damaged")
+    assert sorted(r.order_id for r in used.among(ids(1, 260, 300, None), 1).collect()) == [5, 7, 250]
+    assert sorted(r.order_id for r in used.among(ids(1), 2).collect()) == [5, 7, 8]
+    assert used.among(ids(None), 2).count() == 0
+
+
 def test_low_stock_alerts_match_reference(spark, tables):
     assert_same_rows(low_stock_alert_stream(spark, tables), duck(tables), posting.LOW_STOCK_ALERT_STREAM_SQL)
 
