@@ -1,8 +1,8 @@
 """Near-duplicate documents: an exact Jaccard join on word n-grams.
 
 Each document's distinct n-grams are ordered rarest first. Two documents similar enough must share an n-gram in the
-first few of that order, so only those are joined. Pairs then pass the length, positional and suffix filters and are
-verified once, on their whole sets.
+first few of that order, so only those are joined. Pairs pass the length, positional and suffix filters as they are joined
+and are verified once, on their whole sets.
 
 Large groups of near copies are not expanded into all pairs. First, in ``ROUNDS`` rounds, every document is compared
 with one member of each group it shares an n-gram with, and what links becomes one component; then every remaining
@@ -31,6 +31,7 @@ from marketlens.llm.graphs import components, stored
 
 SLOTS = 1 << 18  # counters of n-gram frequencies; a few hundred kilobytes whatever the corpus
 PARTS = 64
+WORDS = 4  # 64-bit words of a set's parity sketch
 EARLY = 32  # similar sets share one of their rarest n-grams, and one more for every so many members
 ROUNDS = 2
 EARLIER = 8  # n-grams looked back at to see that a pair was met before
@@ -92,22 +93,25 @@ def _ngram_sets(documents: DataFrame, width: int, percent: int, id_col: str, tex
                 hashes = ngrams(text, width)
                 n, digest = len(hashes), hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
                 if not n or digest in nodes:
-                    rows.append((nodes.get(digest), n, digest, None, None, None))
+                    rows.append((nodes.get(digest), n, digest, None, None, None, None))
                     continue
                 nodes[digest] = node = task + len(nodes)
                 order = np.lexsort((hashes, common.value[_slots(hashes)]))
                 prefix = hashes[order[: n - -(-n * percent // 100) + 1 + n // EARLY]].astype(np.int64)
                 short = np.sort((hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32))
                 parts = np.bincount(short >> 26, minlength=PARTS)
-                rows.append((node, n, digest, prefix, short.tobytes(), parts))
-            columns = list(zip(*rows)) if rows else [()] * 6
-            kinds = pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())
+                odd = np.bincount((hashes & np.uint64(64 * WORDS - 1)).astype(np.int64), minlength=64 * WORDS) & 1
+                odd = np.packbits(odd.astype(np.uint8)).view(np.int64)
+                rows.append((node, n, digest, prefix, short.tobytes(), parts, odd))
+            columns = list(zip(*rows)) if rows else [()] * 7
+            longs = pa.list_(pa.int64())
+            kinds = pa.int64(), pa.int64(), pa.binary(), longs, pa.binary(), longs, longs
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *arrays], names=["id", "node", "n", "digest", "prefix", "grams", "parts"]
+                [batch.column(0), *arrays], names=["id", "node", "n", "digest", "prefix", "grams", "parts", "odd"]
             )
 
-    schema = "id long, node long, n long, digest binary, prefix array<long>, grams binary, parts array<long>"
+    schema = "id long, node long, n long, digest binary, prefix array<long>, grams binary, parts array<long>, odd array<long>"
     return stored(chosen.mapInArrow(sets, schema), "ngrams")
 
 
@@ -144,31 +148,37 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """The n-grams to join on: gram, node, set size n and place in the node's order.
+    """The n-grams to join on: gram, node, set size n, place in the node's order, and how many before it are left out.
 
     Similar sets share not one but several of their rarest n-grams (see ``EARLY``). So of those that a node shares with
     any other, now counted exactly, it can leave out that many less one of the most common, and a node that shares
     fewer has no partner. What many documents quote then joins only those that have little else.
     """
-    postings = sets.select("node", "n", F.posexplode("prefix").alias("at", "gram"))
+    postings = sets.select("node", "n", "odd", F.posexplode("prefix").alias("at", "gram"))
     held = postings.withColumn("held", F.count("*").over(Window.partitionBy("gram"))).where("held > 1")
     own = Window.partitionBy("node")
     ranked = held.withColumn("rank", F.row_number().over(own.orderBy("held", "gram"))).withColumn("all", F.count("*").over(own))
     # A partner may be smaller, and then promises fewer.
     promised = F.expr(f"1 + (n * {percent} div 100) div {EARLY}")
-    return ranked.where(F.col("rank") <= F.col("all") - promised + 1).select("gram", "node", "n", "at")
+    kept = F.col("rank") <= F.col("all") - promised + 1
+    skipped = F.count_if(~kept).over(own.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = ranked.select("gram", "node", "n", "odd", "at", kept.alias("kept"), skipped.alias("skipped"))
+    return placed.where("kept").drop("kept")
 
 
 def _between_components(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """``shared`` with each node's component and its size, for n-grams that occur in more than one component.
 
-    Of n-grams that the same nodes hold, as those of a quoted passage do, one is enough to find their pairs.
+    Of n-grams that the same nodes hold, as those of a quoted passage do, the first is enough to find their pairs.
     """
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    placed = shared.join(groups.join(sizes, "component"), "node").select("gram", "node", "n", "at", "component", "size")
+    placed = shared.join(groups.join(sizes, "component"), "node").select(
+        "gram", "node", "n", "odd", "at", "skipped", "component", "size"
+    )
     holders = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"holders_{i}") for i in range(2)]
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), *holders)
-    chosen = mixed.where("low <> high").groupBy("holders_0", "holders_1").agg(F.min("gram").alias("gram"))
+    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("at").alias("place"), *holders)
+    # All documents have their n-grams in the same order, so the first has the smallest sum of places.
+    chosen = mixed.where("low <> high").groupBy("holders_0", "holders_1").agg(F.min_by("gram", F.struct("place", "gram")).alias("gram"))
     return stored(placed.join(chosen.select("gram"), "gram"), "placed")
 
 
@@ -182,16 +192,22 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _with_earlier(placed: DataFrame) -> DataFrame:
-    """``placed`` with the ``EARLIER`` n-grams before each one of its node, in the order of their hashes."""
-    before = Window.partitionBy("node").orderBy("gram").rowsBetween(-EARLIER, -1)
+    """``placed`` with the ``EARLIER`` n-grams before each one of its node."""
+    before = Window.partitionBy("node").orderBy("at").rowsBetween(-EARLIER, -1)
     return placed.withColumn("earlier", F.collect_list("gram").over(before))
 
 
-def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs from rows (a, n_a, at_a, b, n_b, at_b) that pass the length and positional filters."""
+def _candidates(pairs: DataFrame, percent: int, earlier: Column) -> DataFrame:
+    """Distinct pairs from rows (a, n_a, odd_a, at_a, b, ...) that pass the length, positional and suffix filters.
+
+    ``earlier`` is the most n-grams that the two may share before the one they met at. The suffix filter compares in which
+    parts of the hash range the sets have an odd number of members: where only one of them has, at least one differs.
+    """
     pairs = pairs.where(_can_reach(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent))
-    shared = F.least("at_a", "at_b") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    shared = F.least("at_a", "at_b", earlier) + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
     pairs = pairs.where(_can_reach(shared, F.col("n_a"), F.col("n_b"), percent))
+    differ = sum(F.bit_count(F.col("odd_a")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(WORDS))
+    pairs = pairs.where(_can_reach((F.col("n_a") + F.col("n_b") - differ) / 2, F.col("n_a"), F.col("n_b"), percent))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -212,16 +228,16 @@ def near_duplicates(
     tried = None
     for turn in range(ROUNDS + 1):
         placed = _with_earlier(_between_components(shared, groups))
-        names = "gram", "{}", "n_{}", "at_{}", "c_{}", "size_{}", "earlier_{}"
+        names = "gram", "{}", "n_{}", "odd_{}", "at_{}", "skipped_{}", "c_{}", "size_{}", "earlier_{}"
         left, right = (placed.toDF(*(name.format(side) for name in names)) for side in "ab")
         if turn < ROUNDS:  # one member of each group, from its largest component
             largest = F.struct("size_b", F.xxhash64("b", F.lit(turn)))
-            right = right.groupBy("gram").agg(F.max_by(F.struct("b", "n_b", "at_b", "c_b"), largest).alias("m")).select("gram", "m.*")
-            pairs = left.join(right, "gram").where("c_a <> c_b")
+            right = right.groupBy("gram").agg(F.max_by(F.struct("b", "n_b", "odd_b", "at_b", "c_b"), largest).alias("m")).select("gram", "m.*")
+            pairs = _candidates(left.join(right, "gram").where("c_a <> c_b"), percent, F.col("at_a"))
         else:
-            # A pair that shares an earlier n-gram is met there.
+            # Similar sets pass at the first n-gram they both kept, before which they share only some that one left out.
             pairs = left.join(right, "gram").where("c_a < c_b AND NOT arrays_overlap(earlier_a, earlier_b)")
-        pairs = _candidates(pairs, percent)
+            pairs = _candidates(pairs, percent, F.col("skipped_a") + F.col("skipped_b"))
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         found = stored(_verified(pairs, sets, percent), "links")
         tried = pairs if tried is None else tried.union(pairs)
