@@ -154,7 +154,7 @@ def _shared_rarest(sets: DataFrame, percent: int) -> DataFrame:
     any other, now counted exactly, it can leave out that many less one of the most common, and a node that shares
     fewer has no partner. What many documents quote then joins only those that have little else.
     """
-    postings = sets.select("node", "n", "odd", F.posexplode("prefix").alias("at", "gram"))
+    postings = sets.select("node", "n", F.posexplode("prefix").alias("at", "gram"))
     held = postings.withColumn("held", F.count("*").over(Window.partitionBy("gram"))).where("held > 1")
     own = Window.partitionBy("node")
     ranked = held.withColumn("rank", F.row_number().over(own.orderBy("held", "gram"))).withColumn("all", F.count("*").over(own))
@@ -162,24 +162,25 @@ def _shared_rarest(sets: DataFrame, percent: int) -> DataFrame:
     promised = F.expr(f"1 + (n * {percent} div 100) div {EARLY}")
     kept = F.col("rank") <= F.col("all") - promised + 1
     skipped = F.count_if(~kept).over(own.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = ranked.select("gram", "node", "n", "odd", "at", kept.alias("kept"), skipped.alias("skipped"))
+    placed = ranked.select("gram", "node", "n", "at", kept.alias("kept"), skipped.alias("skipped"))
     return placed.where("kept").drop("kept")
 
 
-def _between_components(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """``shared`` with each node's component and its size, for n-grams that occur in more than one component.
+def _between_components(shared: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``shared`` with each node's sketch, component and its size, for n-grams that occur in more than one component.
 
     Of n-grams that the same nodes hold, as those of a quoted passage do, the first is enough to find their pairs.
     """
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     placed = shared.join(groups.join(sizes, "component"), "node").select(
-        "gram", "node", "n", "odd", "at", "skipped", "component", "size"
+        "gram", "node", "n", "at", "skipped", "component", "size"
     )
     holders = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"holders_{i}") for i in range(2)]
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("at").alias("place"), *holders)
     # All documents have their n-grams in the same order, so the first has the smallest sum of places.
     chosen = mixed.where("low <> high").groupBy("holders_0", "holders_1").agg(F.min_by("gram", F.struct("place", "gram")).alias("gram"))
-    return stored(placed.join(chosen.select("gram"), "gram"), "placed")
+    placed = stored(placed.join(chosen.select("gram"), "gram"), "placed")
+    return placed.join(sketches, "node").select("gram", "node", "n", "odd", "at", "skipped", "component", "size")
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -227,7 +228,7 @@ def near_duplicates(
     groups = stored(sets.select("digest", "node").join(copies, "digest").select("node", F.col("first").alias("component")), "copies")
     tried = None
     for turn in range(ROUNDS + 1):
-        placed = _with_earlier(_between_components(shared, groups))
+        placed = _with_earlier(_between_components(shared, groups, sets.select("node", "odd")))
         names = "gram", "{}", "n_{}", "odd_{}", "at_{}", "skipped_{}", "c_{}", "size_{}", "earlier_{}"
         left, right = (placed.toDF(*(name.format(side) for name in names)) for side in "ab")
         if turn < ROUNDS:  # one member of each group, from its largest component
