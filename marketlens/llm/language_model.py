@@ -360,6 +360,18 @@ def fit_language_model(
     return model
 
 
+def common_words(counts: DataFrame, most: int = COMMON_WORDS) -> DataFrame:
+    """The most frequent words (word, n), at most ``most``: all above a frequency, found from a histogram of frequencies."""
+    step = F.floor(F.log2("n") * 8).alias("step")
+    held, least = 0, None
+    for row in counts.groupBy(step).count().orderBy(F.desc("step")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        least = row.step
+    return counts.select("word", "n").where(step >= least if least is not None else F.lit(False))
+
+
 def language_model_scores(
     documents: DataFrame, held_out: Column, ranks_path: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -374,7 +386,7 @@ def language_model_scores(
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     # With (count + 0.1) / total as probability; the extra word stands for all unseen ones.
     total = size["tokens"] + 0.1 * (size["words"] + 1)
-    common = counts.select("word", "n").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
+    common = common_words(counts).toPandas().sort_values("word")
     shared = spark.sparkContext.broadcast((
         common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64),
         fit_language_model(training, counts, ranks_path, id_col, text_col),

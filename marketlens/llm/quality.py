@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from marketlens.llm.sampling import sampled
+
 FEATURES = (
     "log_bytes", "letters", "upper", "digits", "spaces", "line_ends", "pipes", "exclamations", "other_symbols",
     "word_bytes", "distinct_words", "distinct_lines", "words_per_line", "sentence_ends",
@@ -144,14 +146,13 @@ def fit_quality(
     labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id",
     max_documents: int = 20_000,
 ) -> QualityModel:
-    """Learn from at most ``max_documents`` labelled documents, chosen by a hash of their id.
+    """Learn from about ``max_documents`` labelled documents at most, chosen by a hash of their id.
 
     Rows with a label other than 0 and 1 are left out.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.xxhash64(id_col).alias("h"), F.col(label_col).alias("y"), features(F.col(text_col)).alias("x")
-    )
-    sample = rows.orderBy("h", "x").limit(max_documents).collect()
+    chosen = sampled(labelled.where(F.col(label_col).isin(0, 1)), id_col, max_documents)
+    sample = chosen.select(F.xxhash64(id_col).alias("h"), features(F.col(text_col)).alias("x"), F.col(label_col).alias("y")).collect()
+    sample.sort()
     return QualityModel(np.array([r["x"] for r in sample]).reshape(-1, len(FEATURES)), np.array([r["y"] for r in sample]))
 
 

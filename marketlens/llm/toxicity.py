@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from marketlens.llm.sampling import sampled
+
 ORDER = 5
 SHARED_ORDER = 2
 DISCOUNT = 0.75
@@ -171,19 +173,15 @@ def fit_toxicity(
     labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
     max_documents: int = 1000,
 ) -> ToxicityModel:
-    """Learn from at most ``max_documents`` labelled documents of each class, chosen by a hash of their id.
+    """Learn from about ``max_documents`` labelled documents of each class at most, chosen by a hash of their id.
 
     Scores are probabilities at the share of toxic documents among all labelled ones, whatever their share in the sample.
     Rows with a null text or a label other than 0 and 1 are left out.
     """
-    spark = labelled.sparkSession
     rows = labelled.where(F.col(text_col).isNotNull()).select(id_col, text_col, label_col)
     texts, labels = [], []
     for label in (0, 1):
-        own = rows.where(F.col(label_col) == label)
-        chosen = own.select(id_col).distinct().orderBy(F.xxhash64(id_col), id_col).limit(max_documents).collect()
-        chosen = spark.createDataFrame(chosen, own.select(id_col).schema)
-        for row in own.join(F.broadcast(chosen), id_col, "left_semi").toLocalIterator():
+        for row in sampled(rows.where(F.col(label_col) == label), id_col, max_documents).toLocalIterator():
             texts.append(row[text_col])
             labels.append(label)
     order = sorted(range(len(texts)), key=lambda i: (labels[i], texts[i]))

@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from marketlens.llm import chat, neighbours
 
@@ -57,3 +58,13 @@ def test_neighbours_recall_and_odd_vectors(spark):
         hits += len(set(own["vec_id"]) & set(best))
     assert hits >= 0.9 * 300 and len(found) == 300
     assert neighbours.embedding_neighbours(table.where("vec_id >= 5000")).collect() == []
+
+
+def test_repeated_vectors_take_one_place(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((60, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] * 2
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") == 7, k=10, probed_share=1.0).orderBy("rank").collect()
+    near = sorted((float(np.linalg.norm(v - vectors[7])), i) for i, v in enumerate(vectors) if i != 7)[:10]
+    assert [(r.query_id, r.vec_id) for r in found] == [(7, i) for _, i in near]
