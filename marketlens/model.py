@@ -13,6 +13,8 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marketlens.storage import write_once
+
 _LONG = T.LongType()
 _INT = T.IntegerType()
 _STR = T.StringType()
@@ -201,6 +203,12 @@ class Marketplace:
         tables[name] = df
         return Marketplace(tables)
 
+    def stored_once(self, names: tuple[str, ...]) -> Marketplace:
+        """A bundle whose tables are deduplicated and stored now, for a job that reads them in many reports."""
+        bundle = Marketplace({name: write_once(self.distinct(name), name) for name in names})
+        bundle._distinct = dict(bundle._raw)
+        return bundle
+
     # Shorthands for the deduplicated tables most reports start from.
     @property
     def orders(self) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Product reports: realised margin, return rates, year-over-year decline, unit-price deviation, stock cover."""
+"""Product reports: margin, return rates, year-over-year decline, unit-price deviation, stock cover, products bought together."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import MONEY_SUM, as_date, money_ratio_percent_rounded, money_sum
@@ -289,3 +289,48 @@ FROM (SELECT DISTINCT * FROM inventory) v JOIN (SELECT DISTINCT * FROM products)
 WHERE v.stock IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+@marketplace_job
+def bought_together(m: Marketplace, n: int = 5) -> DataFrame:
+    """For every product the ``n`` others most often bought in the same order, ties to the lower id.
+
+    A basket is an order's distinct products. Each pair of a basket is counted once, with its lower id first, and added up
+    before it is shuffled; only the counts are turned round to rank both products' companions. ``confidence`` is the share
+    of the product's baskets that hold the companion, ``lift`` how much more that is than the share of all baskets.
+    """
+    lines = m.raw("order_items").where("order_id IS NOT NULL AND product_id IS NOT NULL")
+    baskets = lines.select("order_id", "product_id").distinct()
+    held = baskets.groupBy("product_id").agg(F.count("*").alias("baskets"))
+    pairs = baskets.toDF("order_id", "low").join(baskets.toDF("order_id", "high"), "order_id").where("low < high")
+    pairs = pairs.groupBy("low", "high").agg(F.count("*").alias("orders_together"))
+    ways = F.array(
+        F.struct(F.col("low").alias("product_id"), F.col("high").alias("companion_id")),
+        F.struct(F.col("high").alias("product_id"), F.col("low").alias("companion_id")),
+    )
+    both = pairs.select(F.inline(ways), "orders_together")
+    best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id")
+    top = both.withColumn("companion_rank", F.row_number().over(best)).where(F.col("companion_rank") <= n)
+    confidence = F.col("orders_together") / F.col("baskets")
+    every = baskets.agg(F.countDistinct("order_id")).scalar()
+    return (
+        top.join(held, "product_id")
+        .join(held.toDF("companion_id", "companion_baskets"), "companion_id")
+        .select(
+            "product_id", "companion_rank", "companion_id", "orders_together", confidence.alias("confidence"),
+            (confidence / (F.col("companion_baskets") / every)).alias("lift"),
+        )
+    )
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+h AS (SELECT product_id, count(*) AS baskets FROM b GROUP BY product_id),
+p AS (SELECT x.product_id, y.product_id AS companion_id, count(*) AS orders_together
+      FROM b x JOIN b y ON y.order_id = x.order_id AND y.product_id <> x.product_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, companion_id) AS companion_rank FROM p)
+SELECT r.product_id, r.companion_rank, r.companion_id, r.orders_together,
+       r.orders_together / h.baskets AS confidence,
+       r.orders_together / h.baskets / (c.baskets / (SELECT count(DISTINCT order_id) FROM b)) AS lift
+FROM r JOIN h ON h.product_id = r.product_id JOIN h c ON c.product_id = r.companion_id WHERE companion_rank <= 5
+"""

@@ -368,6 +368,11 @@ def _folded(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
+def canonical_status(value: Column, known: tuple[str, ...]) -> Column:
+    """The known status that a value equals after trimming white space and ignoring case, or NULL."""
+    return F.coalesce(*(F.when(_folded(value) == status.lower(), F.lit(status)) for status in known))
+
+
 @marketplace_job
 def status_variants(m: Marketplace) -> DataFrame:
     """Stored status values that equal a known value only after trimming white space and ignoring case.
@@ -382,11 +387,9 @@ def status_variants(m: Marketplace) -> DataFrame:
             for table, column, known in STATUS_COLUMNS
         ]
     )
-    canonical = F.lit(None).cast("string")
-    for _, column, known in STATUS_COLUMNS:
-        for value in known:
-            match = (F.col("column_name") == column) & (_folded(F.col("value")) == value.lower())
-            canonical = F.when(match, F.lit(value)).otherwise(canonical)
+    canonical = F.coalesce(
+        *(F.when(F.col("column_name") == column, canonical_status(F.col("value"), known)) for _, column, known in STATUS_COLUMNS)
+    )
     return (
         values.groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("row_count"))

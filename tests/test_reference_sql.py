@@ -71,6 +71,7 @@ CASES = [
     (products.inventory_cover, products.INVENTORY_COVER_SQL),
     (products.category_return_rates, products.CATEGORY_RETURN_RATES_SQL),
     (products.stock_valuation, products.STOCK_VALUATION_SQL),
+    (products.bought_together, products.BOUGHT_TOGETHER_SQL),
     (operations.low_stock_alerts, operations.LOW_STOCK_ALERTS_SQL),
     (operations.shipping_delays, operations.SHIPPING_DELAYS_SQL),
     (operations.payment_status_share, operations.PAYMENT_STATUS_SHARE_SQL),
