@@ -4,7 +4,9 @@ A record is a JSON object. The hash of its nested field paths, its schema finger
 from ``LAYOUTS`` that says where its turns are. The canonical turns are then written with turn markers; control
 strings inside texts are escaped reversibly, and the loss mask covers exactly the assistant's texts.
 
-A null, malformed or unknown record has no turns and a null ``formatted``. Missing roles and texts count as empty.
+A null, malformed, unknown or too deeply nested record has no turns and a null ``formatted``. Missing roles and texts
+count as empty, and roles and texts that aren't strings as their JSON. An entry of a list of turns that isn't an object is
+no turn. Texts may have any length; repeated records are formatted alike.
 """
 
 from __future__ import annotations
@@ -60,21 +62,26 @@ def fingerprint(paths) -> str:
 _MAPPINGS = {fingerprint(paths): mapping for paths, mapping in LAYOUTS}
 
 
+def _text(value) -> str:
+    return value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
+
+
 def canonical_turns(record: str | None) -> tuple[str | None, list[tuple[str, str]] | None]:
     """Fingerprint and turns, as (role, text), of one JSON record."""
     try:
         value = json.loads(record or "")
-    except ValueError:
+        key = fingerprint(field_paths(value))
+    except (ValueError, RecursionError):
         return None, None
-    mapping = _MAPPINGS.get(key := fingerprint(field_paths(value)))
+    mapping = _MAPPINGS.get(key)
     if mapping is None:
         return key, None
     if "fields" in mapping:
         return key, [
-            (role, "\n".join(str(value[f]) for f in fields if value[f] not in (None, "")))
+            (role, "\n".join(_text(value[f]) for f in fields if value[f] not in (None, "")))
             for role, fields in mapping["fields"]
         ]
-    turns = [(t.get(mapping["role"]) or "", t.get(mapping["text"]) or "") for t in value[mapping["turns"]]]
+    turns = [(_text(t.get(mapping["role"])), _text(t.get(mapping["text"]))) for t in value[mapping["turns"]] if isinstance(t, dict)]
     return key, [(ROLE_NAMES.get(role, role), text) for role, text in turns]
 
 

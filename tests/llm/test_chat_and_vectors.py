@@ -68,3 +68,16 @@ def test_repeated_vectors_take_one_place(spark):
     found = neighbours.nearest_neighbours(table, F.col("vec_id") == 7, k=10, probed_share=1.0).orderBy("rank").collect()
     near = sorted((float(np.linalg.norm(v - vectors[7])), i) for i, v in enumerate(vectors) if i != 7)[:10]
     assert [(r.query_id, r.vec_id) for r in found] == [(7, i) for _, i in near]
+
+
+def test_odd_records_have_defined_turns():
+    # Made-up records with values of other types than a chat should have.
+    def turns(*messages):
+        return chat.canonical_turns(json.dumps({"messages": messages}))[1]
+
+    assert turns({"role": "user", "content": 5}, {"role": 7, "content": None}) == [("user", "5"), ("7", "")]
+    assert turns({"role": "user", "content": False}) == [("user", "false")]
+    assert turns({"role": "user", "content": "a"}, []) in (None, [("user", "a")])
+    assert chat.canonical_turns('{"prompt": 1.5, "response": true}')[1] == [("user", "1.5"), ("assistant", "true")]
+    assert chat.canonical_turns("[" * 100_000 + "]" * 100_000) == (None, None)
+    assert chat.canonical_turns("5")[1] is None and chat.canonical_turns("[]")[1] is None
