@@ -87,7 +87,8 @@ def _ngram_sets(documents: DataFrame, width: int, percent: int, id_col: str, tex
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, nodes = TaskContext.get().partitionId() << 33, {}
-        for batch in batches:
+        # Short batches, so that a worker holds the sets of few documents at once.
+        for batch in (batch.slice(first, 512) for batch in batches for first in range(0, batch.num_rows, 512)):
             rows = []
             for _, text in _texts(batch):
                 hashes = ngrams(text, width)
