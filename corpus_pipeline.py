@@ -19,8 +19,14 @@ from marketlens.llm.graphs import stored
 TOXIC_FROM = 0.7
 
 
+def _short_batches(spark: SparkSession) -> None:
+    """Let whole texts reach Python a thousand at a time: the default ten thousand fill an executor beside Spark's own heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below ``TOXIC_FROM``, by a model of the labelled ones among them."""
+    _short_batches(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
     return docs.where(toxicity.toxicity(model, F.col("text")) < TOXIC_FROM)
@@ -28,6 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 % of its five-word shingles."""
+    _short_batches(spark)
     groups = jaccard.near_duplicates(docs)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
@@ -40,12 +47,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data replaced by its kind and the length brought up to date."""
+    _short_batches(spark)
     redacted = pii.redact_personal_data(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
+    _short_batches(spark)
     return packing.packing_plan(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
