@@ -85,3 +85,23 @@ def global_dense_rank(
     )
     joined = df.join(ranked_values, df[value].eqNullSafe(ranked_values["_value"]), "inner")
     return joined.drop("_value")
+
+
+def running_totals(values: DataFrame, group: str, value: str, totals: list[str], buckets: int | None = None) -> DataFrame:
+    """Add ``{total}_before`` for each of ``totals``: its sum over the group's rows with a higher ``value``.
+
+    ``values`` has one row for each value of a group, which must not be NULL. As in ``global_dense_rank`` each group is cut
+    into value ranges, so that no task sorts a whole group; only one row per range is added up in one place.
+    """
+    if buckets is None:
+        configured = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = min(max(configured, 8), 10000)
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = values.groupBy(group).agg(F.percentile_approx(value, fractions, 10000).alias("_bounds"))
+    placed = values.join(bounds, group).withColumn("_bucket", _count_below(F.col("_bounds"), F.col(value), buckets - 1))
+    higher = Window.partitionBy(group).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy(group, "_bucket").agg(*(F.sum(t).alias(t) for t in totals))
+    ranges = ranges.select(group, "_bucket", *(F.coalesce(F.sum(t).over(higher), F.lit(0)).alias(f"_{t}") for t in totals))
+    inside = Window.partitionBy(group, "_bucket").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    before = [(F.col(f"_{t}") + F.coalesce(F.sum(t).over(inside), F.lit(0))).alias(f"{t}_before") for t in totals]
+    return placed.join(ranges, [group, "_bucket"]).select(*values.columns, *before)

@@ -50,10 +50,11 @@ SELECT *, CAST(dense_rank() OVER (ORDER BY profit_margin DESC NULLS LAST) AS BIG
 
 
 @marketplace_job
-def product_return_rates(m: Marketplace) -> DataFrame:
+def product_return_rates(m: Marketplace, n: int | None = None) -> DataFrame:
     """Per product: lines sold, lines on Returned orders and the return rate rounded to whole percent.
 
     The ratio is rounded to two places before the multiplication by 100, so 23 returns of 40 lines give 58.
+    ``n`` keeps the products with the most returned lines, ties to the smallest id.
     """
     per_product = (
         lines(m)
@@ -67,13 +68,14 @@ def product_return_rates(m: Marketplace) -> DataFrame:
     ratio = F.round(
         F.try_divide(F.col("total_returns").cast("decimal(20,0)"), F.col("total_unit_sold").cast("decimal(20,0)")), 2
     )
-    return per_product.join(m.products.select("product_id", "product_name"), "product_id").select(
+    rates = per_product.join(m.products.select("product_id", "product_name"), "product_id").select(
         "product_id",
         "product_name",
         "total_unit_sold",
         "total_returns",
         (ratio * F.lit(100)).cast(MONEY_SUM).alias("return_percentage"),
     )
+    return rates if n is None else rates.orderBy(F.desc("total_returns"), "product_id").limit(n)
 
 
 PRODUCT_RETURN_RATES_SQL = """

@@ -1,9 +1,12 @@
 """ML jobs on made-up marketplaces with planted structure: held-out accuracy and recovered groups."""
 
 import datetime as dt
+import random
+from collections import Counter, defaultdict
 
 from builders import marketplace
 from marketlens.models.forecast import demand_forecast
+from marketlens.models.recommend import product_recommendations
 from marketlens.models.returns import holdout_auc, return_risk_model
 from marketlens.models.segments import customer_segments
 
@@ -68,3 +71,29 @@ def test_models_without_anything_to_learn_from(spark):
     assert [(r.customer_id, r.segment) for r in customer_segments(m).collect()] == [(1, 1)]
     assert [tuple(r) for r in return_risk_model(m).collect()] == [(1, None)]
     assert [(r.product_id, r.forecast_units) for r in demand_forecast(m).collect()] == [(1, None)] * 3
+
+
+def test_recommendations_beat_the_best_sellers_on_held_out_purchases(spark):
+    """Made-up shoppers of four tastes; each one's last purchase is held out."""
+    rng = random.Random(5)
+    products = [(p, f"P{p}", 100, 50, 1) for p in range(40)]
+    orders, items, bought, held_out = [], [], {}, {}
+    for c in range(1, 201):
+        liked = [p for p in range(40) if p % 4 == c % 4]
+        *bought[c], held_out[c] = rng.sample(liked, 6)
+        for p in bought[c]:
+            orders.append((len(orders), dt.date(2025, 1, 1), c, None, "Completed"))
+            items.append((len(items), len(items), p, 1, 100))
+    customers = [(c, "A", "B", "North") for c in range(1, 202)]  # the last one never ordered
+    m = marketplace(spark, products=products, customers=customers, shop_orders=orders, order_items=items)
+    got = defaultdict(list)
+    for r in product_recommendations(m, n=5, factors=8).orderBy("customer_id", "rank").collect():
+        got[r.customer_id].append(r.product_id)
+    assert set(got) == set(range(1, 202)) and all(len(set(best)) == 5 for best in got.values())
+    assert not any(set(got[c]) & set(bought[c]) for c in bought)
+    popular = Counter(p for own in bought.values() for p in own)
+    ranking = sorted(popular, key=lambda p: (-popular[p], p))
+    assert got[201] == ranking[:5]
+    best_sellers = sum(held_out[c] in [p for p in ranking if p not in bought[c]][:5] for c in bought)
+    assert sum(held_out[c] in got[c] for c in bought) > 2 * best_sellers
+    assert product_recommendations(marketplace(spark, customers=customers)).count() == 0

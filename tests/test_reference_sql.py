@@ -6,7 +6,9 @@ Runs on the 0.01 scale tables and on the small odd tables, which carry NULLs, re
 import pytest
 
 from marketlens.model import Marketplace
-from marketlens.operators import customers, facts, operations, posting, products, quality, sales, sellers, summary
+from marketlens.operators import (
+    concentration, customers, facts, operations, posting, products, profile, quality, sales, sellers, summary,
+)
 from oracle import assert_same_rows, duck
 
 CASES = [
@@ -72,6 +74,8 @@ CASES = [
     (products.category_return_rates, products.CATEGORY_RETURN_RATES_SQL),
     (products.stock_valuation, products.STOCK_VALUATION_SQL),
     (products.bought_together, products.BOUGHT_TOGETHER_SQL),
+    (concentration.revenue_concentration, concentration.REVENUE_CONCENTRATION_SQL),
+    (profile.profile_marketplace, profile.PROFILE_MARKETPLACE_SQL),
     (operations.low_stock_alerts, operations.LOW_STOCK_ALERTS_SQL),
     (operations.shipping_delays, operations.SHIPPING_DELAYS_SQL),
     (operations.payment_status_share, operations.PAYMENT_STATUS_SHARE_SQL),

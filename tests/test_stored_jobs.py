@@ -1,11 +1,14 @@
 """Jobs that store whole sets of tables: cleaning, the sales table and the published reports."""
 
+import datetime as dt
+
 import pytest
 
 from marketlens.model import MODEL_TABLES, Marketplace
 from marketlens.operators import quality
-from marketlens.plans import clean, mart, publish
+from marketlens.plans import clean, export, mart, publish, settle
 from marketlens.storage import StoredRuns
+from builders import marketplace
 from oracle import assert_same_rows, duck
 
 
@@ -46,3 +49,45 @@ def test_published_reports_equal_their_queries(spark, source, tmp_path):
     for name, report in publish.REPORTS.items():
         stored = StoredRuns(spark, target).latest(f"{name}.parquet")
         assert sorted(map(str, stored.collect())) == sorted(map(str, report(m).collect())), name
+
+
+def test_settlement_covers_every_kept_order(spark, source, tmp_path):
+    target = str(tmp_path / "settlement")
+    rows = settle.seller_settlement(spark, source, target)
+    assert_same_rows(rows, duck(source), settle.SELLER_SETTLEMENT_SQL)
+    held_back = StoredRuns(spark, target).latest("quarantine.parquet").select("order_id").distinct().count()
+    ids = Marketplace.read(spark, source).orders.where("order_id IS NOT NULL").select("order_id").distinct().count()
+    assert sum(r.order_count for r in rows.collect()) + held_back == ids
+
+
+def test_nobody_sees_the_orders_of_another_customer(spark):
+    day = dt.date(2025, 6, 1)
+    m = marketplace(
+        spark,
+        products=[(1, "Lamp", 100, 50, 1)],
+        customers=[(1, "A", "B", "North"), (1, "A", "B", "North"), (2, "C", "D", None), (3, "E", "F", "South")],
+        shop_orders=[(10, day, 1, 5, "Completed"), (10, day, None, 5, "Returned"), (11, day, 1, 5, None), (11, day, 2, 5, None)],
+        order_items=[(101, 10, 9, 1, 3), (100, 10, 1, 2, 3), (100, 10, 1, 2, 3), (102, 11, 1, 1, 3)],
+        payments=[(7, 10, None, "Refunded"), (8, 11, day, "Refunded")],
+        shipping=[(20, 10, day, None, "ParcelPath", "Shipped"), (21, 11, day, None, "ParcelPath", "Shipped")],
+        deliveries=[(20, day)],
+    )
+    one, two, three = export.customer_documents(m).orderBy("customer_id").collect()
+    assert [o.order_id for o in one.orders] == [10, 11] and [o.order_id for o in two.orders] == [11]
+    assert [(i.order_item_id, i.product_name) for i in one.order_lines] == [(100, "Lamp"), (101, None)]
+    assert [p.payment_id for p in one.payments] == [7]
+    assert [(s.shipping_id, s.delivery_date) for s in one.shipments] == [(20, day)]
+    assert not (two.order_lines or two.payments or two.shipments)
+    assert three.orders == three.order_lines == three.payments == three.shipments == []
+
+
+def test_exported_documents_hold_each_line_once(spark, source):
+    lines = export.customer_data_export(spark, source).selectExpr("customer_id", "inline(order_lines)")
+    sql = """
+    WITH o AS (SELECT order_id, min(customer_id) AS customer_id FROM shop_orders GROUP BY order_id HAVING min(customer_id) = max(customer_id))
+    SELECT c.customer_id, i.order_item_id, i.order_id, i.product_id, p.product_name, i.quantity, i.price_per_unit
+    FROM (SELECT DISTINCT * FROM order_items) i JOIN o ON o.order_id = i.order_id
+    JOIN (SELECT DISTINCT * FROM customers) c ON c.customer_id = o.customer_id
+    LEFT JOIN (SELECT DISTINCT * FROM products) p ON p.product_id = i.product_id
+    """
+    assert_same_rows(lines, duck(source), sql)
