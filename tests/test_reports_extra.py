@@ -1,9 +1,10 @@
-"""Report options beyond the registered defaults, on small made-up marketplaces."""
+"""Report options beyond the registered defaults."""
 
 import datetime as dt
 
 from builders import marketplace
-from marketlens.operators import customers, quality
+from marketlens.model import Marketplace
+from marketlens.operators import customers, products, quality
 
 D = dt.date(2025, 3, 1)
 
@@ -25,3 +26,9 @@ def test_rows_missing_required(spark):
     m = marketplace(spark, shop_orders=orders)
     assert sorted(r.order_id for r in quality.rows_missing_required(m, "shop_orders").collect()) == [10, 11]
     assert quality.rows_missing_required(m, "category").count() == 0
+
+
+def test_products_with_most_returns(spark, data_root):
+    m = Marketplace.read(spark, f"{data_root}/sf0.001")
+    every = sorted(products.product_return_rates(m).collect(), key=lambda r: (-r.total_returns, r.product_id))
+    assert products.product_return_rates(m, n=3).collect() == every[:3]
