@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from marketlens.model import Marketplace
 from marketlens.operators import posting
 from marketlens.streaming import intake, revenue, used_ids
-from marketlens.streaming.posting import SalesLedger, low_stock_alert_stream, start_posting_stream
+from marketlens.streaming import posting as posting_stream
+from marketlens.streaming.posting import SalesLedger, low_stock_alert_stream, run_posting_stream, start_posting_stream
 from oracle import assert_same_rows, duck
 
 
@@ -132,3 +133,23 @@ def test_daily_revenue_stream_survives_restart(spark, tables, tmp_path):
     _stage(staged[1:], landing)
     revenue.start_daily_revenue_stream(spark, tables, str(landing), root).awaitTermination()
     assert_same_rows(revenue.read_daily(spark, root), duck(tables), revenue.DAILY_REVENUE_STREAM_SQL)
+
+
+def feed_folder(tables, folder, name, parts):
+    """The tables of a folder, with one of them cut into several files."""
+    folder.mkdir()
+    for file in os.listdir(tables):
+        if file != f"{name}.parquet":
+            os.symlink(f"{tables}/{file}", folder / file)
+    split_feed(f"{tables}/{name}.parquet", f"{folder}/{name}.parquet", parts)
+    return str(folder)
+
+
+
+def test_stored_requests_are_posted_by_size_not_by_file(spark, tables, tmp_path, monkeypatch):
+    source = feed_folder(tables, tmp_path / "tables", "sale_requests", 4)
+    assert list(run_posting_stream(spark, source).folders()) == [-1, 0]
+    monkeypatch.setattr(posting_stream, "BATCH_BYTES", 1)
+    ledger = run_posting_stream(spark, source)
+    assert list(ledger.folders()) == [-1, 0, 1, 2, 3]
+    assert_same_rows(ledger.decisions(), duck(tables), posting.POST_SALES_SQL)
