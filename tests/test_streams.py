@@ -145,6 +145,12 @@ def feed_folder(tables, folder, name, parts):
     return str(folder)
 
 
+def batches_of(monkeypatch, module, method):
+    """The last argument, mostly the micro-batch's number, of every call of a stream's batch function."""
+    numbers, original = [], getattr(module, method)
+    monkeypatch.setattr(module, method, lambda *args: (numbers.append(args[-1]), original(*args)))
+    return numbers
+
 
 def test_stored_requests_are_posted_by_size_not_by_file(spark, tables, tmp_path, monkeypatch):
     source = feed_folder(tables, tmp_path / "tables", "sale_requests", 4)
@@ -153,3 +159,10 @@ def test_stored_requests_are_posted_by_size_not_by_file(spark, tables, tmp_path,
     ledger = run_posting_stream(spark, source)
     assert list(ledger.folders()) == [-1, 0, 1, 2, 3]
     assert_same_rows(ledger.decisions(), duck(tables), posting.POST_SALES_SQL)
+
+
+def test_stored_requests_raise_alerts_by_size_not_by_file(spark, tables, tmp_path, monkeypatch):
+    source = feed_folder(tables, tmp_path / "tables", "sale_requests", 4)
+    batches = batches_of(monkeypatch, SalesLedger, "post_batch")
+    assert_same_rows(low_stock_alert_stream(spark, source), duck(tables), posting.LOW_STOCK_ALERT_STREAM_SQL)
+    assert len(batches) == 1
