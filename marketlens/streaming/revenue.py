@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.expressions import line_amount, money_sum
-from marketlens.model import SCHEMAS, Marketplace
+from marketlens.model import Marketplace
 from marketlens.storage import StoredRuns, fresh_dir
-from marketlens.streaming.posting import feed_path
+from marketlens.streaming.posting import feed_path, read_feed
 from marketlens.streaming.used_ids import read_touched, store_by_range
 
 _DAILY_SCHEMA = T.StructType(
@@ -61,7 +61,7 @@ def start_daily_revenue_stream(
     lines: str,
     root: str,
     *,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
     available_now: bool = True,
 ):
     """Start summing the order-line files at ``lines`` per order day, in ``StoredRuns`` at ``root``."""
@@ -73,12 +73,7 @@ def start_daily_revenue_stream(
     if not runs.folders():
         spark.createDataFrame([], _DAILY_SCHEMA).write.parquet(f"{folder}/daily")
         runs.commit(-1, folder)
-    stream = (
-        spark.readStream.schema(SCHEMAS["order_items"])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(lines)
-        .dropDuplicates(["order_item_id"])
-    )
+    stream = read_feed(spark, "order_items", lines, files_per_trigger).dropDuplicates(["order_item_id"])
     writer = stream.writeStream.foreachBatch(lambda df, batch_id: _add_batch(runs, f"{folder}/orders", df, batch_id)).option(
         "checkpointLocation", f"{runs.root}/_checkpoint"
     )
@@ -89,7 +84,7 @@ def start_daily_revenue_stream(
 def daily_revenue_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the order lines stored with ``tables``; returns the daily table after the whole stream."""
     root = fresh_dir(spark, "daily-revenue")
-    start_daily_revenue_stream(spark, tables, feed_path(tables, "order_items"), root).awaitTermination()
+    start_daily_revenue_stream(spark, tables, feed_path(tables, "order_items"), root, files_per_trigger=None).awaitTermination()
     return read_daily(spark, root)
 
 

@@ -166,3 +166,10 @@ def test_stored_requests_raise_alerts_by_size_not_by_file(spark, tables, tmp_pat
     batches = batches_of(monkeypatch, SalesLedger, "post_batch")
     assert_same_rows(low_stock_alert_stream(spark, source), duck(tables), posting.LOW_STOCK_ALERT_STREAM_SQL)
     assert len(batches) == 1
+
+
+def test_stored_lines_are_summed_by_size_not_by_file(spark, tables, tmp_path, monkeypatch):
+    source = feed_folder(tables, tmp_path / "tables", "order_items", 4)
+    numbers = batches_of(monkeypatch, revenue, "_add_batch")
+    assert_same_rows(revenue.daily_revenue_stream(spark, source), duck(tables), revenue.DAILY_REVENUE_STREAM_SQL)
+    assert set(numbers) <= {0, 1}  # Spark may add an empty one to clean up its state
