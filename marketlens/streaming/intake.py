@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.model import SCHEMAS
 from marketlens.storage import StoredRuns, fresh_dir
-from marketlens.streaming.posting import feed_path
+from marketlens.streaming.posting import feed_path, read_feed
 from marketlens.streaming.used_ids import UsedIds
 
 INTAKE_COLUMNS = SCHEMAS["sale_requests"].fieldNames()
@@ -59,7 +59,7 @@ def _write_batch(runs: StoredRuns, seen: UsedIds, requests: DataFrame, batch_id:
 
 
 def start_intake_stream(
-    spark: SparkSession, requests: str, root: str, *, files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession, requests: str, root: str, *, files_per_trigger: int | None = 1, available_now: bool = True
 ):
     """Start taking in request files at ``requests`` below ``root``; checkpointed in ``{root}/_checkpoint``."""
     runs = StoredRuns(spark, root)
@@ -71,7 +71,7 @@ def start_intake_stream(
         empty.select(F.col("requested_at").alias("latest")).write.parquet(f"{folder}/latest")
         seen.add(empty.select("seq"), -1)
         runs.commit(-1, folder)
-    stream = spark.readStream.schema(SCHEMAS["sale_requests"]).option("maxFilesPerTrigger", files_per_trigger).parquet(requests)
+    stream = read_feed(spark, "sale_requests", requests, files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, batch_id: _write_batch(runs, seen, df, batch_id)).option(
         "checkpointLocation", f"{runs.root}/_checkpoint"
     )
@@ -86,7 +86,7 @@ def read_intake(spark: SparkSession, root: str) -> DataFrame:
 def sale_request_intake_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Take in the sale-request feed stored with ``tables`` as a stream; returns the intake table."""
     root = fresh_dir(spark, "intake")
-    start_intake_stream(spark, feed_path(tables, "sale_requests"), root).awaitTermination()
+    start_intake_stream(spark, feed_path(tables, "sale_requests"), root, files_per_trigger=None).awaitTermination()
     return read_intake(spark, root)
 
 

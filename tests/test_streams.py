@@ -173,3 +173,10 @@ def test_stored_lines_are_summed_by_size_not_by_file(spark, tables, tmp_path, mo
     numbers = batches_of(monkeypatch, revenue, "_add_batch")
     assert_same_rows(revenue.daily_revenue_stream(spark, source), duck(tables), revenue.DAILY_REVENUE_STREAM_SQL)
     assert set(numbers) <= {0, 1}  # Spark may add an empty one to clean up its state
+
+
+def test_stored_requests_are_taken_in_by_size_not_by_file(spark, tables, tmp_path, monkeypatch):
+    source = feed_folder(tables, tmp_path / "tables", "sale_requests", 4)
+    numbers = batches_of(monkeypatch, intake, "_write_batch")
+    assert_same_rows(intake.sale_request_intake_stream(spark, source), duck(tables), intake.SALE_REQUEST_INTAKE_STREAM_SQL)
+    assert numbers == [0]
