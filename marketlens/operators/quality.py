@@ -38,23 +38,35 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _partitions(m: Marketplace) -> int:
+    return int(m.spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _chosen(number: str, values: list[str]) -> Column:
+    """The value that a column numbers from 1. Rows are shuffled with the number, which is much shorter than a name."""
+    return F.element_at(F.array(*map(F.lit, values)), F.col(number))
+
+
 def _key_counts(m: Marketplace) -> DataFrame:
     """(table_name, column_name, key, n): rows per key value of every model table, NULL keys included.
 
-    The nine key columns are tagged with their table and aggregated together, so one shuffle (with a map-side
-    partial count) serves all tables instead of one shuffle per table.
+    The nine key columns are tagged with their table and aggregated together, so one shuffle serves all tables instead of
+    one per table. Nearly all keys differ, so they are dealt out before they are counted, over all shuffle partitions:
+    ids compress so well that merging partitions by their size would give a task very many of them.
     """
     keys = _union(
         [
-            m.raw(t).select(
-                F.lit(t).alias("table_name"),
-                F.lit(PRIMARY_KEYS[t]).alias("column_name"),
-                F.col(PRIMARY_KEYS[t]).cast("bigint").alias("key"),
-            )
-            for t in MODEL_TABLES
+            m.raw(t).select(F.lit(i).alias("_table"), F.col(PRIMARY_KEYS[t]).cast("bigint").alias("key"))
+            for i, t in enumerate(MODEL_TABLES, 1)
         ]
     )
-    return keys.groupBy("table_name", "column_name", "key").agg(F.count(F.lit(1)).alias("n"))
+    dealt = keys.repartition(_partitions(m), "_table", "key")
+    return dealt.groupBy("_table", "key").agg(F.count(F.lit(1)).alias("n")).select(
+        _chosen("_table", MODEL_TABLES).alias("table_name"),
+        _chosen("_table", [PRIMARY_KEYS[t] for t in MODEL_TABLES]).alias("column_name"),
+        "key",
+        "n",
+    )
 
 
 @marketplace_job

@@ -7,6 +7,7 @@ import pytest
 
 from marketlens.model import Marketplace
 from marketlens.operators import customers, operations, products, quality, sales, sellers, summary
+from builders import D, marketplace
 
 
 def plan_text(df) -> str:
@@ -119,3 +120,10 @@ def _all_jobs():
 def test_no_job_pairs_all_rows(m, name):
     text = plan_text(_all_jobs()[name](m))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("job", [quality.duplicate_keys])
+def test_rows_stay_dealt_out_over_all_partitions(spark, job):
+    """Merging partitions by their compressed size would give one task very many rows."""
+    small = marketplace(spark, shop_orders=[(1, D, 1, 1, "Completed")], order_items=[(1, 1, 1, 1, 2)])
+    assert "REPARTITION_BY_NUM" in plan_text(job(small))
