@@ -87,7 +87,7 @@ def enforce_foreign_keys(m: Marketplace) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key, for the eight declared references.
 
     References to the same parent are tagged and checked together, so each parent's keys are shuffled for one
-    anti join rather than one per referencing table.
+    anti join rather than one per referencing table. They stay dealt out over all shuffle partitions (see ``_key_counts``).
     """
     frames = []
     for parent, parent_key in dict.fromkeys((p, k) for _, _, p, k in FOREIGN_KEYS):
@@ -105,7 +105,8 @@ def enforce_foreign_keys(m: Marketplace) -> DataFrame:
                 if p == parent
             ]
         )
-        keys = m.raw(parent).select(F.col(parent_key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+        keys = m.raw(parent).select(F.col(parent_key).alias("_ref")).where(F.col("_ref").isNotNull())
+        keys = keys.repartition(_partitions(m), "_ref").distinct()
         frames.append(refs.join(keys, "_ref", "left_anti").drop("_ref"))
     return _union(frames).distinct()
 
