@@ -261,14 +261,16 @@ def sales_cube(m: Marketplace) -> DataFrame:
 
     A dimension that a row sums over is NULL and flagged (``all_categories``, ``all_states``, ``all_months``); a NULL
     without the flag is a missing value. Lines are reduced to one row per order and category before the cube repeats
-    them for its eight groupings.
+    them for its eight groupings. As that makes them many times larger, they stay dealt out over all shuffle partitions.
     """
+    partitions = int(m.spark.conf.get("spark.sql.shuffle.partitions"))
     dated = m.orders.select("order_id", "customer_id", F.trunc("order_date", "month").alias("month"))
     per_order = (
         lines(m)
         .join(dated, "order_id")
         .join(m.products.select("product_id", "category_id"), "product_id")
         .join(m.customers.select("customer_id", "state"), "customer_id")
+        .repartition(partitions, "order_id")
         .groupBy("category_id", "state", "month", "order_id", "customer_id")
         .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"), F.sum("amount").alias("_amount"))
     )

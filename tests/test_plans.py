@@ -122,7 +122,7 @@ def test_no_job_pairs_all_rows(m, name):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-@pytest.mark.parametrize("job", [quality.duplicate_keys, quality.enforce_primary_keys, quality.enforce_foreign_keys])
+@pytest.mark.parametrize("job", [quality.duplicate_keys, quality.enforce_primary_keys, quality.enforce_foreign_keys, sales.sales_cube])
 def test_rows_stay_dealt_out_over_all_partitions(spark, job):
     """Merging partitions by their compressed size would give one task very many rows."""
     small = marketplace(spark, shop_orders=[(1, D, 1, 1, "Completed")], order_items=[(1, 1, 1, 1, 2)])
