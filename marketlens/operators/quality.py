@@ -33,13 +33,17 @@ from marketlens.model import (
     marketplace_job,
 )
 
+ROWS_PER_TASK = 2_000_000  # of narrow rows with a key, which take about 100 bytes each while they are compared
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
 def _partitions(m: Marketplace) -> int:
-    return int(m.spark.conf.get("spark.sql.shuffle.partitions"))
+    """As many as Spark shuffles into, or more where a task would get over ``ROWS_PER_TASK`` rows of the model tables."""
+    rows = _union([m.raw(t).select(F.lit(1).alias("row")) for t in MODEL_TABLES]).count()
+    return max(int(m.spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
 
 
 def _chosen(number: str, values: list[str]) -> Column:
@@ -51,8 +55,8 @@ def _key_counts(m: Marketplace) -> DataFrame:
     """(table_name, column_name, key, n): rows per key value of every model table, NULL keys included.
 
     The nine key columns are tagged with their table and aggregated together, so one shuffle serves all tables instead of
-    one per table. Nearly all keys differ, so they are dealt out before they are counted, over all shuffle partitions:
-    ids compress so well that merging partitions by their size would give a task very many of them.
+    one per table. Nearly all keys differ, so they are dealt out before they are counted, to tasks of a bounded size: ids
+    compress so well that merging partitions by their size would give a task very many of them.
     """
     keys = _union(
         [
@@ -87,9 +91,9 @@ def enforce_foreign_keys(m: Marketplace) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key, for the eight declared references.
 
     References to the same parent are tagged and checked together, so each parent's keys are shuffled for one
-    anti join rather than one per referencing table. They stay dealt out over all shuffle partitions (see ``_key_counts``).
+    anti join rather than one per referencing table. They stay dealt out to tasks of a bounded size (see ``_key_counts``).
     """
-    frames = []
+    frames, partitions = [], _partitions(m)
     for parent, parent_key in dict.fromkeys((p, k) for _, _, p, k in FOREIGN_KEYS):
         refs = _union(
             [
@@ -106,7 +110,7 @@ def enforce_foreign_keys(m: Marketplace) -> DataFrame:
             ]
         )
         keys = m.raw(parent).select(F.col(parent_key).alias("_ref")).where(F.col("_ref").isNotNull())
-        keys = keys.repartition(_partitions(m), "_ref").distinct()
+        keys = keys.repartition(partitions, "_ref").distinct()
         frames.append(refs.join(keys, "_ref", "left_anti").drop("_ref"))
     return _union(frames).distinct()
 

@@ -127,3 +127,10 @@ def test_rows_stay_dealt_out_over_all_partitions(spark, job):
     """Merging partitions by their compressed size would give one task very many rows."""
     small = marketplace(spark, shop_orders=[(1, D, 1, 1, "Completed")], order_items=[(1, 1, 1, 1, 2)])
     assert "REPARTITION_BY_NUM" in plan_text(job(small))
+
+
+@pytest.mark.parametrize("job", [quality.duplicate_keys, quality.enforce_primary_keys, quality.enforce_foreign_keys])
+def test_more_rows_are_dealt_out_to_more_tasks(spark, monkeypatch, job):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 2)
+    small = marketplace(spark, shop_orders=[(i, D, 1, 1, "Completed") for i in range(42)])
+    assert ", 21), REPARTITION_BY_NUM" in plan_text(job(small))
