@@ -193,9 +193,12 @@ NULL_REQUIRED_FIELDS_SQL = "\nUNION\n".join(
 
 
 def _missing_parent(m: Marketplace, child: str, column: str, parent: str) -> DataFrame:
-    """Distinct child rows whose reference is NULL or matches no parent key (left anti join keeps NULLs)."""
+    """Distinct child rows whose reference is NULL or matches no parent key (left anti join keeps NULLs).
+
+    Only the rows found are deduplicated, as holding all child rows to compare them would fill a task's memory.
+    """
     keys = m.raw(parent).select(column).where(F.col(column).isNotNull()).distinct()
-    return m.distinct(child).join(keys, column, "left_anti").select(*m.raw(child).columns)
+    return m.raw(child).join(keys, column, "left_anti").select(*m.raw(child).columns).distinct()
 
 
 @marketplace_job
@@ -235,12 +238,15 @@ WHERE i.product_id IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.produ
 
 
 def _status_mismatch(m: Marketplace, order_status: str, expected_payment: str) -> DataFrame:
-    """Pairs of an order row with that exact status and a payment of its order with another non-NULL status."""
-    orders = m.orders.where(F.col("order_status") == order_status).select("order_id", "order_status")
-    payments = m.payments.where(
-        F.col("payment_status").isNotNull() & (F.col("payment_status") != expected_payment)
-    ).select("payment_id", "order_id", "payment_status")
-    return orders.join(payments, "order_id").select("order_id", "payment_id", "order_status", "payment_status")
+    """Pairs of an order row with that exact status and a payment of its order with another non-NULL status.
+
+    Rows without a counterpart are nearly all, so they go before the others are deduplicated.
+    """
+    orders = m.raw("shop_orders").where(F.col("order_status") == order_status)
+    payments = m.raw("payments").where(F.col("payment_status").isNotNull() & (F.col("payment_status") != expected_payment))
+    matched = orders.join(payments.select("order_id"), "order_id", "left_semi").distinct()
+    others = payments.join(orders.select("order_id"), "order_id", "left_semi").distinct()
+    return matched.join(others, "order_id").select("order_id", "payment_id", "order_status", "payment_status")
 
 
 def _status_mismatch_sql(order_status: str, expected_payment: str) -> str:

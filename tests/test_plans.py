@@ -134,3 +134,18 @@ def test_more_rows_are_dealt_out_to_more_tasks(spark, monkeypatch, job):
     monkeypatch.setattr(quality, "ROWS_PER_TASK", 2)
     small = marketplace(spark, shop_orders=[(i, D, 1, 1, "Completed") for i in range(42)])
     assert ", 21), REPARTITION_BY_NUM" in plan_text(job(small))
+
+
+@pytest.mark.parametrize("job", [quality.orders_without_customer, quality.items_without_product, quality.returned_not_refunded,
+                                 quality.completed_not_paid, quality.inprogress_not_pending])
+def test_checks_deduplicate_only_what_they_find(m, job):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        job(m).explain()
+    deduplicated, scans = False, []
+    for line in out.getvalue().splitlines():  # from the result down to each scan
+        if "FileScan" in line:
+            scans.append(deduplicated)
+        deduplicated = "FileScan" not in line and "Join" not in line and (deduplicated or "HashAggregate" in line)
+    assert scans and not scans[0], out.getvalue()
+    assert not any(scans) or job in (quality.orders_without_customer, quality.items_without_product)  # these compare distinct keys
