@@ -180,3 +180,11 @@ def test_stored_requests_are_taken_in_by_size_not_by_file(spark, tables, tmp_pat
     numbers = batches_of(monkeypatch, intake, "_write_batch")
     assert_same_rows(intake.sale_request_intake_stream(spark, source), duck(tables), intake.SALE_REQUEST_INTAKE_STREAM_SQL)
     assert numbers == [0]
+
+
+def test_used_ids_are_stored_without_comparing_them_all(spark, tmp_path, monkeypatch, capsys):
+    stored = []
+    monkeypatch.setattr(used_ids, "store_by_range", lambda rows, key, path: stored.append(rows))
+    used_ids.UsedIds(spark, str(tmp_path / "ids")).add(spark.range(5), 0)
+    stored[0].explain()
+    assert "Aggregate" not in capsys.readouterr().out
