@@ -2,7 +2,7 @@
 
 Parquet enforces no keys, lengths or rules, so these jobs do the checking a database would do at write time. Each
 returns the offending rows; an empty result means the check passed. All are joins, filters and aggregations, so
-each scales with the table it checks: key checks aggregate with a map-side combine before the shuffle, reference
+each scales with the table it checks: key checks deal keys out to tasks of a bounded size before counting them, reference
 checks are anti joins on the key, and no check collects rows to the driver.
 """
 
