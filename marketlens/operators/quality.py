@@ -40,7 +40,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _partitions(m: Marketplace) -> int:
+def row_partitions(m: Marketplace) -> int:
     """As many as Spark shuffles into, or more where a task would get over ``ROWS_PER_TASK`` rows of the model tables."""
     rows = _union([m.raw(t).select(F.lit(1).alias("row")) for t in MODEL_TABLES]).count()
     return max(int(m.spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
@@ -64,7 +64,7 @@ def _key_counts(m: Marketplace) -> DataFrame:
             for i, t in enumerate(MODEL_TABLES, 1)
         ]
     )
-    dealt = keys.repartition(_partitions(m), "_table", "key")
+    dealt = keys.repartition(row_partitions(m), "_table", "key")
     return dealt.groupBy("_table", "key").agg(F.count(F.lit(1)).alias("n")).select(
         _chosen("_table", MODEL_TABLES).alias("table_name"),
         _chosen("_table", [PRIMARY_KEYS[t] for t in MODEL_TABLES]).alias("column_name"),
@@ -93,7 +93,7 @@ def enforce_foreign_keys(m: Marketplace) -> DataFrame:
     References to the same parent are tagged and checked together, so each parent's keys are shuffled for one
     anti join rather than one per referencing table. They stay dealt out to tasks of a bounded size (see ``_key_counts``).
     """
-    frames, partitions = [], _partitions(m)
+    frames, partitions = [], row_partitions(m)
     for parent, parent_key in dict.fromkeys((p, k) for _, _, p, k in FOREIGN_KEYS):
         refs = _union(
             [

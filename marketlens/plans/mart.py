@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import line_amount
 from marketlens.model import Marketplace
+from marketlens.operators.quality import row_partitions
 from marketlens.sources.parquet import store_table
 from marketlens.storage import StoredRuns, fresh_dir
 
@@ -22,21 +23,30 @@ def sales_lines(m: Marketplace) -> tuple[DataFrame, DataFrame]:
 
     A line is held back unless its order id is stored in exactly one version. An unknown customer, seller, product or
     category leaves its columns NULL.
+
+    Orders and lines are dealt out by order id before repeated rows are dropped, to tasks of a bounded size. Dropping them
+    where they are read would take memory for all that one task reads.
     """
-    single = m.orders.groupBy("order_id").agg(F.count("*").alias("versions")).where("versions = 1 AND order_id IS NOT NULL")
-    orders = m.orders.join(single.select("order_id"), "order_id")
+    tasks = row_partitions(m)
+    versions = F.count("*").over(Window.partitionBy("order_id"))
+    single = m.raw("shop_orders").where("order_id IS NOT NULL").repartition(tasks, "order_id").distinct()
+    single = single.withColumn("versions", versions).where("versions = 1").drop("versions")
     customer = F.concat("first_name", F.lit(" "), "last_name").alias("customer_name")
-    # The catalog is joined to itself first, as it is small next to the lines.
+    # Orders are fewer than lines, and the catalog is small next to them, so both are completed before the lines join them.
+    orders = (
+        single.join(m.customers.select("customer_id", customer, "state"), "customer_id", "left")
+        .join(m.sellers.select("seller_id", "seller_name"), "seller_id", "left")
+    )
     products = m.products.join(m.category, "category_id", "left").select("product_id", "product_name", "category_id", "category_name", "cogs")
+    items = m.raw("order_items")
     lines = (
-        m.items.join(orders, "order_id")
-        .join(m.customers.select("customer_id", customer, "state"), "customer_id", "left")
-        .join(m.sellers.select("seller_id", "seller_name"), "seller_id", "left")
+        items.where("order_id IS NOT NULL").repartition(tasks, "order_id").distinct()
+        .join(orders, "order_id")
         .join(products, "product_id", "left")
         .withColumns({"total_sales": line_amount(), "total_cost": line_amount(price="cogs")})
         .select(*COLUMNS)
     )
-    return lines, m.items.join(single.select("order_id"), "order_id", "left_anti").select(m.items.columns)
+    return lines, items.join(single.select("order_id"), "order_id", "left_anti").select(items.columns).distinct()
 
 
 def sales_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

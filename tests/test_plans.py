@@ -7,6 +7,7 @@ import pytest
 
 from marketlens.model import Marketplace
 from marketlens.operators import customers, operations, products, quality, sales, sellers, summary
+from marketlens.plans import mart
 from builders import D, marketplace
 
 
@@ -149,3 +150,12 @@ def test_checks_deduplicate_only_what_they_find(m, job):
         deduplicated = "FileScan" not in line and "Join" not in line and (deduplicated or "HashAggregate" in line)
     assert scans and not scans[0], out.getvalue()
     assert not any(scans) or job in (quality.orders_without_customer, quality.items_without_product)  # these compare distinct keys
+
+
+def test_sales_lines_are_dealt_out_before_repeated_rows_are_dropped(spark, monkeypatch):
+    """Otherwise a task needs memory for all orders or lines that it reads, however many tasks follow."""
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 2)
+    small = marketplace(spark, shop_orders=[(i, D, 1, 1, "Completed") for i in range(42)], order_items=[(1, 1, 1, 1, 2)] * 2)
+    lines, _ = mart.sales_lines(small)
+    assert plan_text(lines).count(", 22), REPARTITION_BY_NUM") == 2
+    assert lines.count() == 1
