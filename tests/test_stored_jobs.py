@@ -51,6 +51,22 @@ def test_published_reports_equal_their_queries(spark, source, tmp_path):
         assert sorted(map(str, stored.collect())) == sorted(map(str, report(m).collect())), name
 
 
+def test_reports_join_stored_orders_without_another_shuffle(spark):
+    day = dt.date(2025, 6, 1)
+    orders = [(10, day, 1, 5, "Completed"), (10, day, 1, 5, "Completed"), (10, day, 2, 5, "Returned"), (11, None, 1, 5, None)]
+    lines = [(100, 10, 1, 2, 3), (100, 10, 1, 2, 3), (101, 11, 1, 1, 3), (102, None, 1, 1, 3)]
+    m = marketplace(spark, shop_orders=orders, order_items=lines)
+    tables = {t.name for t in spark.catalog.listTables()}
+    stored = m.stored_once(("shop_orders", "order_items"))
+    assert {t.name for t in spark.catalog.listTables()} == tables
+    for name, rows in (("shop_orders", 3), ("order_items", 3)):
+        assert stored.distinct(name).count() == rows
+        assert set(stored.distinct(name).collect()) == set(m.distinct(name).collect())
+    joined = stored.orders.hint("merge").join(stored.items, "order_id")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 3
+
+
 def test_settlement_covers_every_kept_order(spark, source, tmp_path):
     target = str(tmp_path / "settlement")
     rows = settle.seller_settlement(spark, source, target)
