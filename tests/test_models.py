@@ -4,7 +4,10 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from builders import marketplace
+from marketlens.models import recommend
 from marketlens.models.forecast import demand_forecast
 from marketlens.models.recommend import product_recommendations
 from marketlens.models.returns import holdout_auc, return_risk_model
@@ -97,3 +100,22 @@ def test_recommendations_beat_the_best_sellers_on_held_out_purchases(spark):
     best_sellers = sum(held_out[c] in [p for p in ranking if p not in bought[c]][:5] for c in bought)
     assert sum(held_out[c] in got[c] for c in bought) > 2 * best_sellers
     assert product_recommendations(marketplace(spark, customers=customers)).count() == 0
+
+
+def test_matching_in_blocks_finds_the_best_of_all_products(spark):
+    """Made-up factors with many equal scores; some customers bought nearly everything."""
+    random_numbers = np.random.default_rng(1)
+    users, items = (random_numbers.integers(-3, 4, (rows, 4)).astype(float) for rows in (50, 90))
+    owned = [set(random_numbers.choice(90, n, replace=False).tolist()) for n in random_numbers.integers(0, 90, 50)]
+    schema = "id int, features array<float>, owned array<int>"
+    customers = recommend._packed(spark.createDataFrame([(u, f.tolist(), [*owned[u]]) for u, f in enumerate(users)], schema), 8)
+    products = recommend._packed(spark.createDataFrame([(i, f.tolist(), []) for i, f in enumerate(items)], schema), 16)
+    pairs = customers.crossJoin(products.select("ids", "features")).collect()
+    found = defaultdict(list)
+    for user, item, score in recommend._suited(pairs, 7):
+        found[user].append((-score, item))
+    scores = users @ items.T
+    for u in range(50):
+        best = sorted((-scores[u, i], i) for i in range(90) if i not in owned[u])[:7]
+        # Blocks of products may come in several runs for one block of customers, each with its own best.
+        assert sorted(found[u])[:7] == best
