sales_cube: sum to one row per combination before the cube repeats rows

Symptom: on 0.04 GB of tables tasks spilled 348 MB, and the work grew with the input to the power 1.56.
Evidence: the cube made eight copies of each order's rows, and the two distinct counts three of each copy, so 12 tasks shuffled 30 million rows for 3.6 million lines.
Fix: sorted by order, then by customer, one row of each order or customer is marked per combination; the marks are summed like revenue, and the cube repeats only those sums. Customers join orders before lines do, which saves a shuffle of the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2322 -> 882 s, shuffle 4.79 -> 4.28 GB, spill 3.51 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 97 -> 10 s, peak JVM execution memory of a task 4045 -> 369 MB; at 6 GB of input CPU 16693 -> 3923 s, shuffle 47.52 -> 26.97 GB, spill 26.12 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 67 -> 11 s, peak JVM execution memory of a task 1812 -> 1460 MB; with hot keys, at 1 GB of input CPU 2551 -> 787 s, shuffle 4.36 -> 3.59 GB, spill 2.76 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 146 -> 10 s, peak JVM execution memory of a task 3340 -> 935 MB.

@@ -255,34 +255,65 @@ FROM g
 """
 
 
+def _mark_distinct(rows: DataFrame, key: str) -> tuple[DataFrame, dict[int, str]]:
+    """Mark, for every grouping of the cube, one row of each ``key`` in each combination of values.
+
+    The marks of a grouping, 1 or 0, then add up to its distinct keys, without a copy of the rows per grouping. A row is
+    marked if the one before it has another combination. Three orders bring the combinations of all eight groupings
+    together. Returns the rows and the column of marks for each ``grouping_id``.
+    """
+    category, state, month = "category_id", "state", "month"
+    marks = {}
+    for order, lengths in (((category, state, month), (0, 1, 2, 3)), ((state, month, category), (1, 2)), ((month, category, state), (1, 2))):
+        window, columns = Window.partitionBy(key).orderBy(*order), {}
+        for length in lengths:
+            kept = order[:length]
+            grouping = sum(bit for bit, name in ((4, category), (2, state), (1, month)) if name not in kept)
+            values = F.struct(F.lit(True), *kept)
+            marks[grouping] = f"_{key}_{grouping}"
+            columns[marks[grouping]] = (~values.eqNullSafe(F.lag(values).over(window))).cast("int")
+        rows = rows.withColumns(columns)
+    return rows, marks
+
+
 @marketplace_job
 def sales_cube(m: Marketplace) -> DataFrame:
     """Lines, units, revenue, orders and customers for every combination of category, state and month, with subtotals.
 
     A dimension that a row sums over is NULL and flagged (``all_categories``, ``all_states``, ``all_months``); a NULL
-    without the flag is a missing value. Lines are reduced to one row per order and category before the cube repeats
-    them for its eight groupings. As that makes them many times larger, they stay dealt out over all shuffle partitions.
+    without the flag is a missing value. Distinct orders and customers are marked in the rows (see ``_mark_distinct``), so
+    that everything can be summed to one row per combination before the cube repeats it for its eight groupings.
     """
     partitions = int(m.spark.conf.get("spark.sql.shuffle.partitions"))
-    dated = m.orders.select("order_id", "customer_id", F.trunc("order_date", "month").alias("month"))
+    placed = m.orders.select("order_id", "customer_id", F.trunc("order_date", "month").alias("month"))
     per_order = (
         lines(m)
-        .join(dated, "order_id")
         .join(m.products.select("product_id", "category_id"), "product_id")
-        .join(m.customers.select("customer_id", "state"), "customer_id")
         .repartition(partitions, "order_id")
+        .join(placed.join(m.customers.select("customer_id", "state"), "customer_id"), "order_id")
         .groupBy("category_id", "state", "month", "order_id", "customer_id")
         .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"), F.sum("amount").alias("_amount"))
     )
-    return per_order.cube("category_id", "state", "month").agg(
+    sums = ["_lines", "_units", "_amount"]
+    per_order, order_marks = _mark_distinct(per_order, "order_id")
+    sums += order_marks.values()
+    per_customer = per_order.groupBy("category_id", "state", "month", "customer_id").agg(*(F.sum(c).alias(c) for c in sums))
+    per_customer, customer_marks = _mark_distinct(per_customer.repartition(partitions, "customer_id"), "customer_id")
+    sums += customer_marks.values()
+    cells = per_customer.groupBy("category_id", "state", "month").agg(*(F.sum(c).alias(c) for c in sums))
+
+    def distinct(marks: dict[int, str]) -> F.Column:
+        return F.coalesce(*(F.when(F.grouping_id() == grouping, F.sum(c)) for grouping, c in marks.items()))
+
+    return cells.cube("category_id", "state", "month").agg(
         (F.grouping("category_id") == 1).alias("all_categories"),
         (F.grouping("state") == 1).alias("all_states"),
         (F.grouping("month") == 1).alias("all_months"),
         F.sum("_lines").cast("bigint").alias("line_count"),
         F.sum("_units").cast("bigint").alias("units"),
         money_sum("_amount").alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
+        distinct(order_marks).alias("orders"),
+        distinct(customer_marks).alias("customers"),
     )
 
 

@@ -184,3 +184,28 @@ def test_existing_order_id_is_a_violation(spark):
     outcomes = [r.outcome for r in posting.post_sales(m).orderBy("seq").collect()]
     assert outcomes == ["constraint_violation", "unavailable", "unavailable"]
     assert [r.stock for r in posting.deduct_inventory(m).collect()] == [50]
+
+
+def test_cube_counts_each_order_and_customer_once_per_combination(spark):
+    may, june = dt.date(2025, 5, 1), dt.date(2025, 6, 1)
+    m = marketplace(
+        spark,
+        products=[(1, "Lamp", 9, 5, 1), (2, "Rug", 9, 5, 2), (3, "Vase", 9, 5, None)],
+        customers=[(1, "A", "B", "North"), (1, "A", "B", "North"), (2, "C", "D", None)],
+        # Order 10 is stored for two customers and for one of them in two months.
+        shop_orders=[(10, D, 1, 5, None), (10, D, 1, 5, None), (10, D, 2, 5, None), (10, may, 1, 5, None), (11, None, 1, 5, None),
+                     (12, D, None, 5, None)],
+        order_items=[(100, 10, 1, 2, 3), (100, 10, 1, 2, 3), (101, 10, 1, None, 3), (102, 10, 2, 1, 1), (103, 11, 3, 1, 4),
+                     (104, 11, 9, 1, 3), (105, 12, 1, 1, 3), (106, None, 1, 1, 3)],
+    )
+    cube = {tuple(r[:6]): tuple(r[6:]) for r in sales.sales_cube(m).collect()}
+    assert len(cube) == 30
+    assert cube[None, None, None, True, True, True] == (10, 10, Decimal(25), 2, 2)
+    assert cube[1, None, None, False, True, True] == (6, 6, Decimal(18), 1, 2)
+    assert cube[None, None, None, False, True, True] == (1, 1, Decimal(4), 1, 1)
+    assert cube[None, "North", None, True, False, True] == (7, 7, Decimal(18), 2, 1)
+    assert cube[None, None, None, True, False, True] == (3, 3, Decimal(7), 1, 1)
+    assert cube[None, None, june, True, True, False] == (6, 6, Decimal(14), 1, 2)
+    assert cube[1, "North", june, False, False, False] == (2, 2, Decimal(6), 1, 1)
+    assert cube[None, "North", None, False, False, False] == (1, 1, Decimal(4), 1, 1)
+    assert cube[2, None, may, False, True, False] == (1, 1, Decimal(1), 1, 1)

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -159,3 +160,14 @@ def test_sales_lines_are_dealt_out_before_repeated_rows_are_dropped(spark, monke
     lines, _ = mart.sales_lines(small)
     assert plan_text(lines).count(", 22), REPARTITION_BY_NUM") == 2
     assert lines.count() == 1
+
+
+def test_cube_repeats_one_row_per_combination(m):
+    """Repeating orders or customers for each grouping would fill a task's memory."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        sales.sales_cube(m).explain()
+    lines = out.getvalue().splitlines()
+    (expand,) = [i for i, line in enumerate(lines) if "Expand [" in line]
+    keys = re.search(r"HashAggregate\(keys=\[(.*?)\]", lines[expand + 1])[1]
+    assert re.sub(r"#\d+L?", "", keys) == "category_id, state, month"
