publish_reports: sum figures that several reports start from only once

Symptom: one run read 86.5 million rows for tables of 7.8 million.
Evidence: of the eighteen reports eleven summed order lines per order, customer or product for themselves, and four joined all orders with their lines to get the same figures per customer.
Fix: a bundle of stored tables now computes such figures for the first report that asks and stores them for the others. Those per order are bucketed by order id, so that orders join them without a shuffle. Reports that run alone compute them as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2212 -> 1816 s, shuffle 2.97 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.86 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 292 -> 266 MB; at 6 GB of input CPU 8400 -> 4668 s, shuffle 19.53 -> 17.00 GB, spill 0.00 -> 0.00 GB, read 19.99 -> 15.03 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 2204 -> 1231 s, shuffle 2.73 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.74 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 1946 -> 1946 MB.

@@ -7,8 +7,9 @@ columns or types drifted fails at read time instead of being coerced silently.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import wraps
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -163,6 +164,7 @@ class Marketplace:
     def __init__(self, tables: Mapping[str, DataFrame], *, spark: SparkSession | None = None, path: str | None = None):
         self._raw = dict(tables)
         self._distinct: dict[str, DataFrame] = {}
+        self._shared: dict[str, DataFrame] | None = None
         self._spark = spark
         self._path = path
 
@@ -214,8 +216,22 @@ class Marketplace:
             for name in names
         })
         bundle._distinct = dict(bundle._raw)
+        bundle._shared, bundle._lock = {}, RLock()
         return bundle
 
+    def shared(self, name: str, build: Callable[[], DataFrame], key: str | None = None) -> DataFrame:
+        """Figures that several reports start from, as ``build`` returns them.
+
+        A bundle of ``stored_once`` computes them for the first report that asks and stores them for the others, in buckets if
+        a unique ``key`` is named that reports join them on. Reports may ask from several threads.
+        """
+        if self._shared is None:
+            return build()
+        with self._lock:
+            if name not in self._shared:
+                self._shared[name] = write_bucketed(build(), name, key) if key else write_once(build(), name)
+            return self._shared[name]
+
     # Shorthands for the deduplicated tables most reports start from.
     @property
     def orders(self) -> DataFrame:

@@ -13,17 +13,18 @@ from marketlens.operators.facts import REPORT_DATE, order_line_totals
 _CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "state"]
 
 
-def _per_customer(m: Marketplace, *, returned: bool = False) -> DataFrame:
+def _per_customer(m: Marketplace) -> DataFrame:
     """Order rows joined to their line totals, reduced to one row per customer id (known or not)."""
-    aggs = [F.sum("_lines").alias("_lines"), F.sum("_amount").alias("_amount")]
-    if returned:
-        aggs.append(F.sum(F.when(F.col("order_status") == RETURNED, F.col("_lines")).otherwise(0)).alias("_returned"))
-    return (
+    return m.shared("customer_line_totals", lambda: (
         m.orders.select("order_id", "customer_id", "order_status")
         .join(order_line_totals(m), "order_id")
         .groupBy("customer_id")
-        .agg(*aggs)
-    )
+        .agg(
+            F.sum("_lines").alias("_lines"),
+            F.sum("_amount").alias("_amount"),
+            F.sum(F.when(F.col("order_status") == RETURNED, F.col("_lines")).otherwise(0)).alias("_returned"),
+        )
+    ))
 
 
 @marketplace_job
@@ -122,7 +123,7 @@ def customer_return_segments(m: Marketplace, threshold: int = 10, as_written: bo
     all lines (not returned ones): customers, total_return, customer_category.
     """
     grouped = (
-        _per_customer(m, returned=True)
+        _per_customer(m)
         .join(m.customers, "customer_id")
         .groupBy(full_name().alias("customers"))
         .agg(F.sum("_lines").cast("bigint").alias("total_orders"), F.sum("_returned").cast("bigint").alias("total_return"))

@@ -37,7 +37,7 @@ def order_versions(m: Marketplace, *, returned: bool = False) -> DataFrame:
 
 def order_line_totals(m: Marketplace) -> DataFrame:
     """One row per order id with lines: ``_lines`` (count), ``_amount`` (exact sum, NULL if none), ``_units``."""
-    return (
+    return m.shared("order_line_totals", lambda: (
         lines(m)
         .groupBy("order_id")
         .agg(
@@ -45,7 +45,32 @@ def order_line_totals(m: Marketplace) -> DataFrame:
             F.sum("amount").alias("_amount"),
             F.sum("quantity").alias("_units"),
         )
-    )
+    ), key="order_id")
+
+
+def product_line_totals(m: Marketplace) -> DataFrame:
+    """One row per product id of all distinct lines: ``_amount`` (exact sum) and ``_units`` of the lines with an amount."""
+    units = F.when(F.col("amount").isNotNull(), F.col("quantity"))
+    return m.shared("product_line_totals", lambda: lines(m).groupBy("product_id").agg(
+        F.sum("amount").alias("_amount"), F.sum(units).alias("_units")
+    ))
+
+
+def product_order_totals(m: Marketplace) -> DataFrame:
+    """One row per product id of the lines of known orders, each weighted by the versions of its order.
+
+    ``_lines`` counts them, ``_returned`` those of returned orders, and ``_amount`` is their exact revenue.
+    """
+    return m.shared("product_order_totals", lambda: (
+        lines(m)
+        .join(order_versions(m, returned=True), "order_id")
+        .groupBy("product_id")
+        .agg(
+            F.sum("_versions").alias("_lines"),
+            F.sum("_returned_versions").alias("_returned"),
+            F.sum(F.col("amount") * F.col("_versions")).alias("_amount"),
+        )
+    ))
 
 
 def with_line_total(order_items: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.expressions import MONEY_SUM, as_date, money_ratio_percent_rounded, money_sum
 from marketlens.functions.ranking import global_dense_rank
 from marketlens.model import Marketplace, marketplace_job
-from marketlens.operators.facts import REPORT_DATE, lines, order_versions
+from marketlens.operators.facts import REPORT_DATE, lines, order_versions, product_line_totals, product_order_totals
 
 
 @marketplace_job
@@ -21,10 +21,7 @@ def product_profit_margin(m: Marketplace, buckets: int | None = None) -> DataFra
     that have an amount, because cost is one value per product. So the lines are summed per product first and
     the product table joins one row per product.
     """
-    has_amount = F.col("amount").isNotNull()
-    per_product = lines(m).groupBy("product_id").agg(
-        F.sum("amount").alias("_revenue"), F.sum(F.when(has_amount, F.col("quantity"))).alias("_units")
-    )
+    per_product = product_line_totals(m).withColumnRenamed("_amount", "_revenue")
     profit = F.col("_revenue") - F.col("cogs") * F.col("_units")
     # Doubles hold whole cents exactly, so equal margins stay equal whatever the prices behind them.
     cents = [(money * 100).cast("decimal(38,0)").cast("double") for money in (profit, F.col("_revenue"))]
@@ -56,15 +53,7 @@ def product_return_rates(m: Marketplace, n: int | None = None) -> DataFrame:
     The ratio is rounded to two places before the multiplication by 100, so 23 returns of 40 lines give 58.
     ``n`` keeps the products with the most returned lines, ties to the smallest id.
     """
-    per_product = (
-        lines(m)
-        .join(order_versions(m, returned=True), "order_id")
-        .groupBy("product_id")
-        .agg(
-            F.sum("_versions").cast("bigint").alias("total_unit_sold"),
-            F.sum("_returned_versions").cast("bigint").alias("total_returns"),
-        )
-    )
+    per_product = product_order_totals(m).withColumnsRenamed({"_lines": "total_unit_sold", "_returned": "total_returns"})
     ratio = F.round(
         F.try_divide(F.col("total_returns").cast("decimal(20,0)"), F.col("total_unit_sold").cast("decimal(20,0)")), 2
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import MONEY_SUM, as_date, money_sum, months_before
 from marketlens.model import Marketplace, marketplace_job
-from marketlens.operators.facts import REPORT_DATE, lines, order_line_totals, order_versions
+from marketlens.operators.facts import REPORT_DATE, lines, order_line_totals, product_line_totals, product_order_totals
 
 
 @marketplace_job
@@ -16,14 +16,8 @@ def top_products(m: Marketplace, n: int = 10) -> DataFrame:
 
     Lines of unknown orders or products drop out; no status is filtered. Ties go to the lower product id.
     """
-    per_product = (
-        lines(m)
-        .join(order_versions(m), "order_id")
-        .groupBy("product_id")
-        .agg(
-            money_sum(F.col("amount") * F.col("_versions")).alias("total_sales"),
-            F.sum("_versions").alias("total_orders"),
-        )
+    per_product = product_order_totals(m).select(
+        "product_id", F.col("_amount").cast(MONEY_SUM).alias("total_sales"), F.col("_lines").alias("total_orders")
     )
     return (
         per_product.join(m.products.select("product_id", "product_name"), "product_id")
@@ -51,9 +45,8 @@ def revenue_by_category(m: Marketplace) -> DataFrame:
 
     Unknown or NULL categories keep a NULL name. The share's divisor includes lines whose product is unknown.
     """
-    all_lines = lines(m)
-    total = all_lines.agg(F.sum("amount").cast("double")).scalar()
-    per_product = all_lines.groupBy("product_id").agg(F.sum("amount").alias("_amount"))
+    per_product = product_line_totals(m)
+    total = per_product.agg(F.sum("_amount").cast("double")).scalar()
     per_category = (
         per_product.join(m.products.select("product_id", "category_id"), "product_id")
         .groupBy("category_id")

@@ -38,8 +38,8 @@ REPORTS = {
 def publish_reports(spark: SparkSession, source: str, target: str | None = None, concurrent_jobs: int = 4) -> DataFrame:
     """Store every report of ``REPORTS`` and return each one's number of rows.
 
-    The tables are deduplicated once for all reports. The reports are independent jobs, of which a few run at once. They
-    all go to one new folder of the ``StoredRuns`` at ``target``, which becomes the current one when the last is written; so
+    The tables are deduplicated once for all reports, and figures that several of them start from are summed once. The reports
+    are independent jobs, of which a few run at once. They all go to one new folder of the ``StoredRuns`` at ``target``, which becomes the current one when the last is written; so
     a dashboard never sees reports of different runs, and a rerun replaces them all.
     """
     runs = StoredRuns(spark, target or fresh_dir(spark, "reports"))

@@ -6,6 +6,7 @@ import pytest
 
 from marketlens.model import MODEL_TABLES, Marketplace
 from marketlens.operators import quality
+from marketlens.operators.facts import order_line_totals
 from marketlens.plans import clean, export, mart, publish, settle
 from marketlens.storage import StoredRuns
 from builders import marketplace
@@ -67,6 +68,25 @@ def test_reports_join_stored_orders_without_another_shuffle(spark):
     assert joined.count() == 3
 
 
+def test_reports_share_figures_of_the_same_lines(spark):
+    m = marketplace(
+        spark,
+        products=[(1, "Lamp", 9, 5, 1)],
+        customers=[(1, "A", "B", "North")],
+        shop_orders=[(10, None, 1, 5, "Returned"), (10, None, None, 5, None), (11, None, 1, 5, None)],
+        order_items=[(100, 10, 1, 2, 3), (100, 10, 1, 2, 3), (101, 11, None, 1, 3), (102, 12, 1, None, 3), (103, None, 1, 1, 3)],
+    )
+    stored = m.stored_once(MODEL_TABLES)
+    for name in ("top_products", "revenue_by_category", "customer_order_value", "monthly_sales_trend", "customer_lifetime_value",
+                 "top_seller_success", "product_profit_margin", "product_return_rates", "customer_return_segments",
+                 "top_customers_by_state", "shipping_provider_revenue"):
+        report = publish.REPORTS[name](stored)
+        assert "order_items" not in report._jdf.queryExecution().executedPlan().toString(), name
+        assert sorted(map(str, report.collect())) == sorted(map(str, publish.REPORTS[name](m).collect())), name
+    joined = stored.orders.hint("merge").join(order_line_totals(stored), "order_id")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_settlement_covers_every_kept_order(spark, source, tmp_path):
     target = str(tmp_path / "settlement")
     rows = settle.seller_settlement(spark, source, target)
