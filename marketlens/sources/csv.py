@@ -72,11 +72,19 @@ def export_csv_tables(spark: SparkSession, source: str, target: str) -> dict[str
 
 
 def reconcile(loaded: DataFrame, original: DataFrame) -> DataFrame:
-    """One row: ``row_count`` of ``loaded`` and ``mismatched_rows``, the multiset difference in both directions."""
-    diff = loaded.exceptAll(original).unionByName(original.exceptAll(loaded))
-    return loaded.sparkSession.range(1).select(
-        loaded.agg(F.count(F.lit(1))).scalar().alias("row_count"),
-        diff.agg(F.count(F.lit(1))).scalar().alias("mismatched_rows"),
+    """One row: ``row_count`` of ``loaded`` and ``mismatched_rows``, the multiset difference in both directions.
+
+    Both are read once: of each distinct row, the copies in ``original`` are taken from those in ``loaded``.
+    """
+    copies = (
+        loaded.select("*", F.lit(1).alias("_loaded"), F.lit(1).alias("_surplus"))
+        .union(original.select("*", F.lit(0), F.lit(-1)))
+        .groupBy(*loaded.columns)
+        .agg(F.sum("_loaded").alias("_loaded"), F.sum("_surplus").alias("_surplus"))
+    )
+    return copies.agg(
+        F.coalesce(F.sum("_loaded"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.abs("_surplus")), F.lit(0)).alias("mismatched_rows"),
     )
 
 

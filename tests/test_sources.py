@@ -36,6 +36,19 @@ def test_csv_round_trip_keeps_money_dates_and_microseconds(spark, tmp_path):
         assert reconcile(read_csv_table(spark, path, name), df).collect()[0].mismatched_rows == 0
 
 
+def test_reconciling_counts_copies_and_reads_each_side_once(spark, tmp_path):
+    sides = {"loaded": [(1, "Toys"), (1, "Toys"), (1, "Toys"), (2, None), (3, "")],
+             "original": [(1, "Toys"), (2, None), (2, None), (3, None)], "empty": []}
+    for name, rows in sides.items():
+        spark.createDataFrame(rows, SCHEMAS["category"]).write.parquet(str(tmp_path / name))
+    loaded, original, empty = (spark.read.parquet(str(tmp_path / name)) for name in sides)
+    result = reconcile(loaded, original)
+    assert result._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    assert [tuple(r) for r in result.collect()] == [(5, 5)]
+    assert [tuple(r) for r in reconcile(empty, original).collect()] == [(0, 4)]
+    assert [tuple(r) for r in reconcile(empty, empty).collect()] == [(0, 0)]
+
+
 def test_malformed_csv_line_fails(spark, tmp_path):
     folder = tmp_path / "category"
     folder.mkdir()
